@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NONE = F.lit("None")
+
 RULE = "-" * 60
 
 # One JSON token: a string literal, a run of other characters, or a separator.
@@ -14,7 +14,7 @@ _JSON_TOKEN = r'"(?:[^"\\]|\\.)*"|[^",:]+|[,:]'
 
 def _shown(col: Column) -> Column:
     """A value as text, with null written None."""
-    return F.coalesce(col.cast("string"), NONE)
+    return F.coalesce(col.cast("string"), F.lit("None"))
 
 
 def message_line(id_: Column, text: Column, timestamp: Column) -> Column:
