@@ -28,7 +28,8 @@ def duck_rows(sql: str, tables_dir: str):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    types = [str(d[1]) for d in cur.description]
+    return cols, types, cur.fetchall()
 
 
 def norm(v):
@@ -70,16 +71,25 @@ def spark_rows(df):
         vals = []
         for x in r:
             if isinstance(x, dict):
-                vals.append(("map",) + tuple(sorted((norm(k), norm(y)) for k, y in x.items())))
+                vals.append(_map(x))
             else:
                 vals.append(norm(x))
         out.append(tuple(vals))
     return df.columns, out
 
 
+def _map(v):
+    if v is None:
+        return None
+    if isinstance(v, dict) and set(v.keys()) == {"key", "value"} and isinstance(v["key"], list):
+        v = dict(zip(v["key"], v["value"]))
+    return ("map",) + tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+
+
 def duck_normed(sql: str, tables_dir: str):
-    cols, rows = duck_rows(sql, tables_dir)
-    return cols, [tuple(norm(x) for x in r) for r in rows]
+    cols, types, rows = duck_rows(sql, tables_dir)
+    is_map = [t.upper().startswith("MAP") for t in types]
+    return cols, [tuple(_map(x) if m else norm(x) for x, m in zip(r, is_map)) for r in rows]
 
 
 def compare(df, sql: str, tables_dir: str) -> str | None:
