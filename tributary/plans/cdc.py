@@ -320,3 +320,9 @@ SELECT id, (row_number() OVER (PARTITION BY id ORDER BY lsn NULLS FIRST, "offset
        make_timestamptz(next_ms * 1000) AS valid_to, next_ms IS NULL AS is_current
 FROM nxt WHERE op <> 'd'
 """
+
+INCLUDED_CHANGES_SQL = f"""
+WITH {_CHANGES_SQL}
+SELECT topic, partition, "offset", op, kind, before, after, lsn, ts_ms FROM ch
+WHERE split_part(topic, '.', 2) = 'public' AND split_part(topic, '.', 3) IN ('users', 'orders')
+"""

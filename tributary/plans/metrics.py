@@ -258,3 +258,9 @@ SELECT * FROM (
   FROM ch GROUP BY 1)
 WHERE erroneous > 0 OR filtered > 0
 """)
+
+HOURLY_TABLE_COUNTS_SQL = _change_sql(f"""
+SELECT split_part(topic, '.', -1) AS table_name, time_bucket(INTERVAL '1 hour', timestamp) AS window_start,
+       kind, count(*) AS count
+FROM ch WHERE {_INCLUDED_SQL} AND kind IN {_ROW_KINDS_SQL} GROUP BY ALL
+""")

@@ -165,3 +165,9 @@ SELECT c.seq,
 FROM chat_messages c, dict
 WHERE length(c.sender) >= 1 AND length(c.receiver) >= 1 AND length(c.text) >= 1
 """
+
+UNBLOCKED_ASOF_SQL = f"""
+WITH {_PAIRS_SQL}
+SELECT seq, sender, receiver, text FROM chat_messages c
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.u = c.receiver AND p.b = c.sender AND p.first_seq < c.seq)
+"""
