@@ -24,6 +24,22 @@ INLINE_DICTIONARY_MAX_BYTES = 1 << 20
 INLINE_DICTIONARY_MAX_WORDS = 50_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy masking when the scan gives fewer tasks.
+
+    Masking costs one pass per dictionary word and row.  A small input stored
+    as a single row group is read by one or two tasks; a round-robin
+    repartition then lets every core work.  Inputs with at least as many
+    partitions as cores (any large table) are left alone, so at scale this
+    adds no shuffle.  Only call it on plans of scans, filters and projections,
+    where counting partitions runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # ---------------------------------------------------------------- validation
 
 def validate_chat(chat: DataFrame) -> DataFrame:
@@ -202,7 +218,8 @@ def word_matches(msgs: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def censor_messages(chat: DataFrame, words: DataFrame) -> DataFrame:
     """Every message masked with the words in force when it arrived; ``masked`` flags changes."""
-    out = censor(chat.select("seq", "text"), banned_dictionary(words), asof=True, out_col="masked_text")
+    out = censor(spread(chat.select("seq", "text")), banned_dictionary(words), asof=True,
+                 out_col="masked_text")
     return out.select("seq", F.col("masked_text").alias("text"),
                       F.coalesce(F.col("masked_text") != F.col("text"), F.lit(False)).alias("masked"))
 
@@ -216,7 +233,7 @@ def moderate(chat: DataFrame, blocks: DataFrame, words: DataFrame, asof: bool =
     that will be delivered.  With ``asof`` every rule applies only to
     messages with a larger ``seq`` than the rule's first appearance.
     """
-    msgs = valid_messages(chat.select("seq", "sender", "receiver", "text"))
+    msgs = valid_messages(spread(chat.select("seq", "sender", "receiver", "text")))
     kept = drop_blocked(msgs, blocks, asof=asof)
     return censor(kept, banned_dictionary(words), asof=asof).select("seq", "sender", "receiver", "text")
 
@@ -230,6 +247,7 @@ def moderation_outcomes(chat: DataFrame, blocks: DataFrame, words: DataFrame) ->
     """
     pairs = block_pairs(blocks).select(F.col("user").alias("_u"), F.col("blocked_user").alias("_b"),
                                        F.lit(True).alias("_blocked"))
+    chat = spread(chat)
     marked = chat.join(pairs, (chat["receiver"] == pairs["_u"]) & (chat["sender"] == pairs["_b"]), "left")
     outcome = (F.when(~is_valid_chat(), F.lit("invalid"))
                .when(F.col("_blocked"), F.lit("blocked"))

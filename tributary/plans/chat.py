@@ -57,7 +57,7 @@ def blocked_pairs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def banned_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dictionary word: delivered texts containing it and its occurrences before masking."""
-    chat = M.valid_messages(_chat(spark, tables_dir).select("seq", "sender", "receiver", "text"))
+    chat = M.valid_messages(M.spread(_chat(spark, tables_dir).select("seq", "sender", "receiver", "text")))
     kept = M.drop_blocked(chat, _blocks(spark, tables_dir))
     dictionary = M.banned_dictionary(_words(spark, tables_dir))
     hits = M.word_matches(kept, dictionary).groupBy("word").agg(
