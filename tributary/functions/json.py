@@ -32,6 +32,18 @@ def is_strict_json(text: Column) -> Column:
     return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
+def is_strict_json_object(text: Column) -> Column:
+    """True when ``text`` holds exactly one standard JSON object (false when null).
+
+    The same two bracket tests as :func:`is_strict_json`, with the elements
+    read as empty structs: the parser checks every token but skips the
+    object's content instead of copying it into a string.
+    """
+    one = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", STRICT_OPTIONS))
+    two = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>", STRICT_OPTIONS))
+    return F.coalesce((one == 1) & (two == 2) & is_json_object(text), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """For strict JSON text: whether the value is an object."""
     return text.rlike(_OBJECT_START)

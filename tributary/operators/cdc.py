@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.json import is_json_object, is_strict_json
+from tributary.functions.json import is_strict_json_object
 from tributary.functions.text import decode_utf8
 from tributary.functions.time import ntz_from_micros, ntz_micros
+from tributary.operators.evaluation import evaluate_once
 from tributary.operators.offsets import dense_offsets
 
 ENVELOPE = T.StructType([T.StructField("payload", T.StructType([
@@ -45,10 +46,12 @@ def unwrap_changes(log: DataFrame) -> DataFrame:
     payload) gives nulls.
     """
     text = decode_utf8(F.col("value"))
-    ok = is_strict_json(F.col("_vt")) & is_json_object(F.col("_vt"))
+    ok = is_strict_json_object(F.col("_vt"))
     env = F.when(ok, F.from_json(F.col("_vt"), ENVELOPE)["payload"])
     p = F.col("_p")
-    return (log.withColumn("_vt", text).withColumn("_p", env)
+    # Later steps filter on op and kind; the envelope is still parsed once.
+    parsed = evaluate_once(log.withColumn("_vt", text), _p=env)
+    return (parsed
             .withColumn("record_key", decode_utf8(F.col("key"), empty_as_null=True))
             .withColumn("op", p["op"]).withColumn("before", p["before"]).withColumn("after", p["after"])
             .withColumn("lsn", p["source"]["lsn"]).withColumn("source_ts_ms", p["source"]["ts_ms"])
@@ -77,10 +80,12 @@ def include_tables(changes: DataFrame, schema: str, tables: list[str]) -> DataFr
 
 def classify_changes(unwrapped: DataFrame) -> DataFrame:
     """Add kind and the images to show; ``raw`` is the value text of RAW records."""
-    kind = F.when(F.col("value").isNull(), F.lit("TOMBSTONE"))
-    for op, name in KINDS.items():
-        kind = kind.when(F.col("_payload_ok") & (F.col("op") == op), F.lit(name))
-    kind = kind.otherwise(F.lit("RAW"))
+    # ``op`` is null unless the payload is valid, and the kind refers to it
+    # once: a filter on ``kind`` that Catalyst pushes below the projection
+    # then carries one copy of the envelope parse, not one per branch.
+    by_op = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
+    kind = (F.when(F.col("value").isNull(), F.lit("TOMBSTONE"))
+            .otherwise(F.coalesce(F.try_element_at(by_op, F.col("op")), F.lit("RAW"))))
     return (unwrapped.withColumn("kind", kind)
             .withColumn("shown_before", F.when(F.col("kind").isin("UPDATE", "DELETE"), F.col("before")))
             .withColumn("shown_after", F.when(F.col("kind").isin("CREATE", "UPDATE", "READ"), F.col("after")))

@@ -14,6 +14,7 @@ from tributary.functions.json import is_json_object, is_strict_json
 from tributary.functions.render import message_line
 from tributary.functions.text import decode_utf8
 from tributary.functions.time import parse_iso_utc
+from tributary.operators.evaluation import evaluate_once
 from tributary.operators.offsets import dense_offsets
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -41,7 +42,6 @@ def decode_records(records: DataFrame, now: str) -> DataFrame:
     # Variant parsing keeps the last of repeated keys instead of failing.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = decode_utf8(F.col("value"))
-    parsed = F.try_parse_json(F.col("_text"))
     kinds = {k: F.schema_of_variant(_field(F.col("_parsed"), k)) for k in ("id", "text", "timestamp")}
     missing = kinds["id"].isNull() | kinds["text"].isNull() | kinds["timestamp"].isNull()
     id_ok = kinds["id"].isin("BIGINT", "VOID")
@@ -49,19 +49,23 @@ def decode_records(records: DataFrame, now: str) -> DataFrame:
     ts_ok = kinds["timestamp"].isin("STRING", "VOID")
     error = (F.when(F.col("value").isNull(), F.lit("null_value"))
              .when(F.col("_text").isNull(), F.lit("bad_utf8"))
-             .when(~is_strict_json(F.col("_text")), F.lit("bad_json"))
+             .when(~F.col("_strict"), F.lit("bad_json"))
              .when(~is_json_object(F.col("_text")), F.lit("not_object"))
              .when(missing, F.lit("missing_key"))
              .when(~(id_ok & text_ok & ts_ok), F.lit("wrong_type")))
     ok = F.col("error").isNull()
     orig_ts = F.try_variant_get(F.col("_parsed"), "$.timestamp", "string")
-    return (records.withColumn("_text", text).withColumn("_parsed", parsed)
+    # Both parses run once per record although later steps filter on the error.
+    checked = evaluate_once(records.withColumn("_text", text),
+                            _parsed=F.try_parse_json(F.col("_text")),
+                            _strict=is_strict_json(F.col("_text")))
+    return (checked
             .withColumn("error", error)
             .withColumn("id", F.when(ok, F.try_variant_get(F.col("_parsed"), "$.id", "bigint")))
             .withColumn("text", F.when(ok, F.try_variant_get(F.col("_parsed"), "$.text", "string")))
             .withColumn("original_timestamp", F.when(ok, orig_ts))
             .withColumn("timestamp_text", F.when(ok, default_timestamp(F.col("original_timestamp"), now)))
-            .drop("_text", "_parsed"))
+            .drop("_text", "_parsed", "_strict"))
 
 
 def default_timestamp(ts: Column, now: str) -> Column:
@@ -102,10 +106,11 @@ def dedupe_retries(messages: DataFrame) -> DataFrame:
     cols = messages.columns
     row = F.struct(*[F.col(c) for c in cols])
     order = F.struct("timestamp", "partition", "offset")
-    merged = (messages.where(mergeable)
-              .groupBy("topic", "id", "text", "original_timestamp")
-              .agg(F.min_by(row, order).alias("r")).select("r.*"))
-    return merged.unionByName(messages.where(~mergeable))
+    # A message that may not be merged forms a group of its own through its
+    # log position, so one aggregation over one read handles both cases.
+    alone = F.when(~mergeable, F.struct("topic", "partition", "offset"))
+    return (messages.groupBy("topic", "id", "text", "original_timestamp", alone.alias("_alone"))
+            .agg(F.min_by(row, order).alias("r")).select("r.*"))
 
 
 def encode_messages(messages: DataFrame, out_col: str = "json") -> DataFrame:

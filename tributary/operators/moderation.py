@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import censor_text_with, count_occurrences, filled
+from tributary.operators.evaluation import spread
 
 CHAT_FIELDS = ("sender", "receiver", "text")
 
@@ -24,22 +25,6 @@ INLINE_DICTIONARY_MAX_BYTES = 1 << 20
 INLINE_DICTIONARY_MAX_WORDS = 50_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy masking when the scan gives fewer tasks.
-
-    Masking costs one pass per dictionary word and row.  A small input stored
-    as a single row group is read by one or two tasks; a round-robin
-    repartition then lets every core work.  Inputs with at least as many
-    partitions as cores (any large table) are left alone, so at scale this
-    adds no shuffle.  Only call it on plans of scans, filters and projections,
-    where counting partitions runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 # ---------------------------------------------------------------- validation
 
 def validate_chat(chat: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.render import change_entry
 from tributary.functions.time import utc_micros
 from tributary.operators import cdc as C
+from tributary.operators.evaluation import spread
 from tributary.sources.tables import read_table
 
 SCHEMA = "public"
@@ -20,7 +21,7 @@ LOG_KEY = ["topic", "partition", "offset"]
 
 
 def _classified(spark, d) -> DataFrame:
-    return C.classified(read_table(spark, d, "change_log"))
+    return C.classified(spread(read_table(spark, d, "change_log")))
 
 
 def _typed(spark, d, topic, fields) -> DataFrame:

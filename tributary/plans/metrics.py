@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import utc_micros
 from tributary.operators import cdc as C
+from tributary.operators.evaluation import spread
 from tributary.operators import metrics as X
 from tributary.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def _samples(spark, d):
 
 
 def _classified(spark, d):
-    return C.classified(read_table(spark, d, "change_log"))
+    return C.classified(spread(read_table(spark, d, "change_log")))
 
 
 def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
