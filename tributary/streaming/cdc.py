@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import cdc as C
+from tributary.operators.evaluation import spread
 from tributary.streaming.common import version_path
 
 CHANGE_COLUMNS = ["topic", "partition", "offset", "op", "kind", "before", "after", "lsn", "ts_ms"]
@@ -40,7 +41,7 @@ def merge_stream(log: DataFrame, topics: dict[str, str], work_dir: str, buckets:
     spark = log.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = C.classified(batch).persist()
+        classified = C.classified(spread(batch)).persist()
         for table, topic in topics.items():
             fields = MERGE_TABLES[table]
             state_dir = f"{work_dir}/{table}"
@@ -80,7 +81,9 @@ def merge_batch(spark: SparkSession, changes: DataFrame, state_dir: str, batch_i
         candidates = live.unionByName(changes.select(*cols, "bucket"))
     else:
         candidates = changes.select(*cols, "bucket")
-    last = (candidates.groupBy("bucket", "id")
+    # Shuffling on the bucket alone also clusters (bucket, id) for the
+    # aggregation, and puts each bucket into one task: one file per bucket.
+    last = (candidates.repartition("bucket").groupBy("bucket", "id")
             .agg(F.max_by(F.struct(*cols), F.struct("lsn", "offset")).alias("r"))
             .select("bucket", "r.*"))
     # Each batch writes its own version folder, so a replay replaces only its own output.

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from tributary.functions.render import moderation_line
 from tributary.operators import moderation as M
-from tributary.streaming.common import read_batches, run_available, version_path, write_batch
+from tributary.operators.evaluation import spread
+from tributary.streaming.common import read_batch, read_batches, run_available, version_path, write_batch
 
 PAIR_SCHEMA = "user string, blocked_user string, first_seq bigint"
 WORD_SCHEMA = "word string, first_seq bigint"
+DELIVERED_SCHEMA = "seq bigint, sender string, receiver string, text string"
 
 
 def tagged_union(chat: DataFrame, blocks: DataFrame | None = None,
@@ -79,7 +81,7 @@ def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_d
     events = tagged_union(chat, blocks, words if with_words else None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         rules.add(batch, batch_id, with_words)
         msgs = batch.where(F.col("kind") == "chat").select("seq", "sender", "receiver", "text")
         valid = M.valid_messages(msgs) if validate else msgs
@@ -89,6 +91,8 @@ def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_d
             dictionary = M.banned_dictionary(rules.word_rules(batch_id))
             kept = M.censor(kept, dictionary, asof=True)
         write_batch(kept.select("seq", "sender", "receiver", "text"), out_dir, batch_id)
+        # The audit reads the delivered rows back instead of masking them again.
+        kept = read_batch(spark, out_dir, DELIVERED_SCHEMA, batch_id)
         stopped = M.blocked_messages(valid, block_rules, asof=True)
         audit = (stopped.select("seq", moderation_line(F.lit("blocked"), F.col("sender"), F.col("receiver"),
                                                        F.lit(None)).alias("line"))
@@ -107,7 +111,7 @@ def run_moderation(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_di
     """Run until the available input is consumed and return the delivered messages so far."""
     writer, out_dir, _ = moderate_stream(chat, blocks, words, work_dir, with_words, validate)
     run_available(writer)
-    return read_batches(chat.sparkSession, out_dir, "seq bigint, sender string, receiver string, text string")
+    return read_batches(chat.sparkSession, out_dir, DELIVERED_SCHEMA)
 
 
 def rule_table_stream(events: DataFrame, work_dir: str, kind: str):
