@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,23 +99,22 @@ def connect_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     the CPU panel shows usage in percent and counters are shown as rates.
     """
     samples = _samples(spark, tables_dir)
-    panels = []
-    for title, names in PANELS.items():
-        s = samples.where(F.col("name").isin(names))
-        if title == "cpu and gc":
-            s = s.withColumn("value", F.when(F.col("name") == "jvm_cpu_usage", F.col("value") * 100.0)
-                             .otherwise(F.col("value")))
-        pts = X.sample_range(s, RANGE_START, RANGE_END, STEP_SECONDS)
-        panels.append(pts.withColumn("panel", F.lit(title)))
-    rates = X.counter_rate(samples.where(F.col("name").isin(*[n for ns in PANELS.values() for n in ns])))
+    names = sorted({n for ns in PANELS.values() for n in ns})
+    # One aggregation gives every series its points; a 30-row panel table then
+    # places each series in the panels that show it.
+    pts = X.sample_range(samples.where(F.col("name").isin(names)), RANGE_START, RANGE_END, STEP_SECONDS)
+    panel_of = F.broadcast(spark.createDataFrame(
+        [(title, n) for title, ns in PANELS.items() for n in ns], "panel string, name string"))
+    cpu = (F.col("panel") == "cpu and gc") & (F.col("name") == "jvm_cpu_usage")
+    shown = (pts.join(panel_of, "name")
+             .withColumn("value", F.when(cpu, F.col("value") * 100.0).otherwise(F.col("value"))))
+    rates = X.counter_rate(samples.where(F.col("name").isin(names)))
     rates = (rates.where(F.col("rate").isNotNull())
              .withColumn("step_start", X.floor_ts(F.col("ts"), STEP_SECONDS, utc_micros(RANGE_START)))
              .groupBy("name", X.series_id().alias("_sid"), "step_start")
              .agg(F.first("labels").alias("labels"), F.max_by("rate", "ts").alias("value"))
              .select(F.lit("counter rates").alias("panel"), "name", "labels", "step_start", "value"))
-    out = reduce(DataFrame.unionByName, [p.select("panel", "name", "labels", "step_start", "value")
-                                         for p in panels])
-    return out.unionByName(rates)
+    return shown.select("panel", "name", "labels", "step_start", "value").unionByName(rates)
 
 
 def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
