@@ -202,3 +202,18 @@ def test_dense_offsets_are_dense_and_ordered(spark):
     for p in range(3):
         rows = sorted((r.seq, r.offset) for r in out if r.p == p)
         assert [o for _, o in rows] == list(range(len(rows)))
+
+
+
+def test_republished_offsets_are_dense_on_the_largest_tables(spark):
+    # Tens of thousands of de-duplicated messages reach the range exchange in
+    # shuffle order, so its sampled bounds differ from run to run.
+    from tests.duck import data_dir
+    from tributary.plans.messages import republish_messages
+    out = republish_messages(spark, data_dir("sf0.1"))
+    stats = out.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("offset").alias("d"),
+        F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    assert len(stats) == 3
+    for s in stats:
+        assert s["n"] == s["d"] and s["lo"] == 0 and s["hi"] == s["n"] - 1

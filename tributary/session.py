@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; all time
@@ -70,3 +70,16 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written below the shared work root, with its lineage cut.
+
+    Later steps read the written rows, so they all see the same result even
+    when part of the input plan is random (such as sampled range bounds) and
+    even when executors are lost and stages run again.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/tributary/rdd-checkpoints")
+    return df.checkpoint(eager=True)
