@@ -193,13 +193,16 @@ def history(typed: DataFrame, fields: dict[str, str], key: str = "id") -> DataFr
     earlier lsn of the key is a replay and ignored.  Each create, read or
     update starts a version; a delete only ends the current one.
     """
-    first_of_lsn = Window.partitionBy(key, "lsn").orderBy("offset")
-    uniq = (typed.withColumn("_rn", F.row_number().over(first_of_lsn))
-            .where((F.col("_rn") == 1) | F.col("lsn").isNull()).drop("_rn"))
+    # Every window here is partitioned by the key alone and ordered the same
+    # way, so the changes are shuffled and sorted once.  In that order the
+    # changes of one lsn are adjacent: a replay follows a change of its lsn.
     w = Window.partitionBy(key).orderBy(F.col("lsn").asc_nulls_first(), "offset")
+    uniq = (typed.withColumn("_prev_lsn", F.lag("lsn").over(w))
+            .where(F.col("lsn").isNull() | ~F.col("_prev_lsn").eqNullSafe(F.col("lsn")))
+            .drop("_prev_lsn"))
     seq = uniq.withColumn("_next_ms", F.lead("source_ts_ms").over(w))
     versions = seq.where(F.col("op") != "d")
-    vw = Window.partitionBy(key).orderBy(F.col("lsn").asc_nulls_first(), "offset")
+    vw = w
     return versions.select(
         key, F.row_number().over(vw).cast("int").alias("version"), *fields,
         F.timestamp_millis(F.col("source_ts_ms")).alias("valid_from"),
