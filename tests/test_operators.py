@@ -217,3 +217,16 @@ def test_republished_offsets_are_dense_on_the_largest_tables(spark):
     assert len(stats) == 3
     for s in stats:
         assert s["n"] == s["d"] and s["lo"] == 0 and s["hi"] == s["n"] - 1
+
+
+def test_join_path_masks_whole_tables_like_the_inline_path(spark):
+    from tests.duck import data_dir
+    from tributary.sources.tables import read_table
+    for scale in ("sf0.01", "odd"):
+        chat = read_table(spark, data_dir(scale), "chat_messages").select("seq", "text")
+        words = read_table(spark, data_dir(scale), "word_events")
+        for asof in (False, True):
+            inline = M.censor(chat, M.banned_dictionary(words), asof=asof)
+            joined = M.censor(chat, M.banned_dictionary(words, max_words=-1), asof=asof)
+            assert inline.count() == joined.count() == chat.count()
+            assert inline.exceptAll(joined).count() == 0, (scale, asof)

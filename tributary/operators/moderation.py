@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import censor_text_with, count_occurrences, filled
-from tributary.operators.evaluation import spread
+from tributary.operators.evaluation import evaluate_once, spread
 
 CHAT_FIELDS = ("sender", "receiver", "text")
 
@@ -133,9 +133,9 @@ def banned_dictionary(words: DataFrame, max_bytes: int = INLINE_DICTIONARY_MAX_B
     return Dictionary(dictionary, inline)
 
 
-def _grams(text: Column) -> Column:
-    """Distinct 1- and 2-code-point substrings of ``text``, plus '' for star words."""
-    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+def _grams(chars: Column) -> Column:
+    """Distinct 1- and 2-code-point substrings of a text given as its code points, plus ''
+    for star words."""
     n = F.size(chars)
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
                         lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1)))
@@ -152,7 +152,11 @@ def _word_gram(word: Column) -> Column:
 
 def _candidates(msgs: DataFrame, dictionary: Dictionary, asof: bool) -> DataFrame:
     """(seq, ordered candidate words) by an equi-join on text grams; exact superset of matches."""
-    grams = msgs.select("seq", F.explode(_grams(F.col("text"))).alias("gram"))
+    # The code points are split once per text; the gram lambda reads them
+    # from that column, so a text of n code points costs O(n), not O(n^2).
+    chars = evaluate_once(msgs.select("seq", "text"),
+                          _chars=F.regexp_extract_all(F.col("text"), F.lit("(?s)."), 0))
+    grams = chars.select("seq", F.explode(_grams(F.col("_chars"))).alias("gram"))
     words = dictionary.words.select("word", "first_seq", _word_gram(F.col("word")).alias("gram"))
     cand = grams.join(words, "gram")
     if asof:
@@ -179,7 +183,11 @@ def censor(msgs: DataFrame, dictionary: Dictionary, asof: bool = False,
         todo = todo.where(only)
     cand = _candidates(todo, dictionary, asof)
     joined = msgs.join(cand, "seq", "left")
-    masked = censor_text_with(F.col("text"), F.coalesce(F.col("_words"), F.array()))
+    # Masking only writes '*', so a word without '*' that is absent from the
+    # original text can never match; such candidates are dropped up front.
+    present = F.filter(F.coalesce(F.col("_words"), F.array()),
+                       lambda e: (F.instr(F.col("text"), e["word"]) > 0) | (F.instr(e["word"], "*") > 0))
+    masked = censor_text_with(F.col("text"), present)
     if only is not None:
         masked = F.when(only, masked)
     return joined.withColumn(out_col, masked).drop("_words")
