@@ -45,6 +45,17 @@ def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
         .write.mode(mode).partitionBy("topic").parquet(path)
 
 
+def write_log(entries: DataFrame, path: str, line_col: str = "line", mode: str = "append") -> None:
+    """Write one readable entry per record as lines of text files, as consumers print them."""
+    entries.select(F.col(line_col).alias("value")).write.mode(mode).text(path)
+
+
+def write_log_stream(entries: DataFrame, path: str, checkpoint: str, line_col: str = "line"):
+    """The streaming form of :func:`write_log`: a text-file sink that resumes from ``checkpoint``."""
+    return (entries.select(F.col(line_col).alias("value")).writeStream.format("text")
+            .option("path", path).option("checkpointLocation", checkpoint).outputMode("append"))
+
+
 def read_after(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after each partition's committed ``next_offset`` (0 when none).
 
