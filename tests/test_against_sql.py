@@ -42,6 +42,9 @@ CASES = [
     (cdc.check_constraints, cdc.CONSTRAINT_VIOLATIONS_SQL),
     (cdc.users_history, cdc.USERS_HISTORY_SQL),
     (cdc.users_as_of, cdc.USERS_AS_OF_SQL),
+    (cdc.orders_history, cdc.ORDERS_HISTORY_SQL),
+    (cdc.orders_as_of, cdc.ORDERS_AS_OF_SQL),
+    (moderation.moderation_outcomes, moderation.MODERATION_OUTCOMES_SQL),
     (metrics.select_series, metrics.SELECTED_SERIES_SQL),
     (metrics.scale_series, metrics.SCALED_CPU_SQL),
     (metrics.last_not_null, metrics.LAST_VALUES_SQL),

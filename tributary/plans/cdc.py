@@ -17,6 +17,7 @@ USERS_TOPIC = "shopdb.public.users"
 ORDERS_TOPIC = "shopdb.public.orders"
 # Point in source time for the as-of rebuild of users.
 USERS_AS_OF = "2025-02-18T00:00:00"
+ORDERS_AS_OF = "2025-02-18T00:00:00"
 LOG_KEY = ["topic", "partition", "offset"]
 
 
@@ -154,6 +155,18 @@ def users_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.apply_changes(t, list(C.USERS))
 
 
+def orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order with its validity interval."""
+    return C.history(_typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS), list(C.ORDERS))
+
+
+def orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders as they stood at a point in source time."""
+    cut = utc_micros(ORDERS_AS_OF) // 1000
+    t = _typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS).where(F.col("source_ts_ms") <= F.lit(cut))
+    return C.apply_changes(t, list(C.ORDERS))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CHANGES_SQL = """
@@ -192,7 +205,7 @@ _TYPED_USERS_SQL = """
 
 _TYPED_ORDERS_SQL = """
   tord AS (
-    SELECT partition, "offset", op, lsn,
+    SELECT partition, "offset", op, lsn, source_ts_ms,
            coalesce(TRY_CAST(json_extract(CASE WHEN op = 'd' THEN before ELSE after END, '$.id') AS BIGINT),
                     TRY_CAST(json_extract(CASE WHEN op = 'd' THEN after ELSE before END, '$.id') AS BIGINT)) AS id,
            TRY_CAST(json_extract(CASE WHEN op = 'd' THEN before ELSE after END, '$.user_id') AS BIGINT) AS user_id,
@@ -327,3 +340,24 @@ WITH {_CHANGES_SQL}
 SELECT topic, partition, "offset", op, kind, before, after, lsn, ts_ms FROM ch
 WHERE split_part(topic, '.', 2) = 'public' AND split_part(topic, '.', 3) IN ('users', 'orders')
 """
+
+ORDERS_HISTORY_SQL = f"""
+WITH {_CHANGES_SQL}, {_TYPED_ORDERS_SQL},
+  uniq AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY id, lsn ORDER BY "offset") AS rn FROM tord)
+           WHERE rn = 1 OR lsn IS NULL),
+  nxt AS (SELECT *, lead(source_ts_ms) OVER (PARTITION BY id ORDER BY lsn NULLS FIRST, "offset") AS next_ms
+          FROM uniq)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY lsn NULLS FIRST, "offset"))::INTEGER AS version,
+       user_id, product_name, quantity, order_date, make_timestamptz(source_ts_ms * 1000) AS valid_from,
+       make_timestamptz(next_ms * 1000) AS valid_to, next_ms IS NULL AS is_current
+FROM nxt WHERE op <> 'd'
+"""
+
+ORDERS_AS_OF_SQL = f"""
+WITH {_CHANGES_SQL}, {_TYPED_ORDERS_SQL}
+SELECT id, user_id, product_name, quantity, order_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC NULLS LAST, "offset" DESC) AS rn
+  FROM tord WHERE source_ts_ms <= epoch_ms(TIMESTAMP '{ORDERS_AS_OF.replace("T", " ")}'))
+WHERE rn = 1 AND op <> 'd'
+"""

@@ -79,6 +79,17 @@ def render_moderation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
                                F.col("delivered_text")).alias("line"))
 
 
+def moderation_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every chat message with its outcome under all rules: invalid, blocked or delivered.
+
+    Delivered messages carry their masked text and whether masking changed it;
+    this is the table behind the daily totals and the audit lines.
+    """
+    out = M.moderation_outcomes(_chat(spark, tables_dir).select("seq", "sender", "receiver", "text"),
+                                _blocks(spark, tables_dir), _words(spark, tables_dir))
+    return out.select("seq", "sender", "receiver", "outcome", "delivered_text", "masked")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DICT_SQL = """
@@ -171,3 +182,18 @@ WITH {_PAIRS_SQL}
 SELECT seq, sender, receiver, text FROM chat_messages c
 WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.u = c.receiver AND p.b = c.sender AND p.first_seq < c.seq)
 """
+
+MODERATION_OUTCOMES_SQL = f"""
+WITH {_DICT_SQL}, {_PAIRS_SQL},
+  o AS (
+    SELECT c.seq, c.sender, c.receiver, c.text, CASE
+        WHEN NOT (coalesce(length(c.sender), 0) >= 1 AND coalesce(length(c.receiver), 0) >= 1
+                  AND coalesce(length(c.text), 0) >= 1) THEN 'invalid'
+        WHEN EXISTS (SELECT 1 FROM pairs p WHERE p.u = c.receiver AND p.b = c.sender) THEN 'blocked'
+        ELSE 'delivered' END AS outcome,
+      {_MASK.format(text='c.text', words='dict.ws')} AS m
+    FROM chat_messages c, dict)
+SELECT seq, sender, receiver, outcome, CASE WHEN outcome = 'delivered' THEN m END AS delivered_text,
+       coalesce(outcome = 'delivered' AND m <> text, false) AS masked
+FROM o
+"""
