@@ -22,10 +22,11 @@ def censor_text(text: Column, words: Column) -> Column:
 
 
 def censor_text_with(text: Column, entries: Column, in_force=None) -> Column:
-    """Like :func:`censor_text` over an array of ``struct(.., word, first_seq)``
-    entries, keeping only entries for which ``in_force(entry)`` holds."""
+    """Like :func:`censor_text` over an array of ``struct(.., word, first_seq, stars)``
+    entries, keeping only entries for which ``in_force(entry)`` holds; ``stars``
+    is the word's mask, one ``*`` per code point."""
     kept = F.filter(entries, in_force) if in_force is not None else entries
-    return F.aggregate(kept, text, lambda acc, e: mask_word(acc, e["word"]))
+    return F.aggregate(kept, text, lambda acc, e: F.replace(acc, e["word"], e["stars"]))
 
 
 def count_occurrences(text: Column, word: Column) -> Column:

@@ -100,8 +100,9 @@ def build_banned_words(words: DataFrame) -> DataFrame:
 
 def _entry(word: Column, first_seq: Column) -> Column:
     # Ascending struct order gives: longest first (by code points), then binary order.
+    # The mask is built once per word here instead of once per word and text.
     return F.struct((-F.char_length(word)).alias("neg_len"), word.alias("word"),
-                    first_seq.alias("first_seq"))
+                    first_seq.alias("first_seq"), F.repeat(F.lit("*"), F.char_length(word)).alias("stars"))
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ class Dictionary:
         """The whole dictionary as one ordered array, computed once per query."""
         arr = self.words.agg(F.sort_array(F.collect_list(_entry(F.col("word"), F.col("first_seq")))))
         return F.coalesce(arr.scalar(), F.array().cast(
-            "array<struct<neg_len:int,word:string,first_seq:bigint>>"))
+            "array<struct<neg_len:int,word:string,first_seq:bigint,stars:string>>"))
 
 
 def banned_dictionary(words: DataFrame, max_bytes: int = INLINE_DICTIONARY_MAX_BYTES,
