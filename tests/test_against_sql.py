@@ -66,6 +66,7 @@ CASES = [
     (chat.chat_retries, chat.RETRIED_MESSAGES_SQL),
     (streams.moderate_chat_stream, moderation.MODERATED_MESSAGES_ASOF_SQL),
     (streams.stream_block_filter, moderation.UNBLOCKED_ASOF_SQL),
+    (streams.moderation_audit_stream, moderation.MODERATION_LOG_ASOF_SQL),
     (streams.blocklist_table_stream, moderation.BLOCKLISTS_SQL),
     (streams.banned_words_stream, moderation.BANNED_WORDS_SQL),
     (streams.cdc_change_stream, cdc.INCLUDED_CHANGES_SQL),

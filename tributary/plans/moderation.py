@@ -197,3 +197,14 @@ SELECT seq, sender, receiver, outcome, CASE WHEN outcome = 'delivered' THEN m EN
        coalesce(outcome = 'delivered' AND m <> text, false) AS masked
 FROM o
 """
+
+MODERATION_LOG_ASOF_SQL = f"""
+WITH {_DICT_SQL}, {_PAIRS_SQL}
+SELECT c.seq,
+       CASE WHEN EXISTS (SELECT 1 FROM pairs p WHERE p.u = c.receiver AND p.b = c.sender AND p.first_seq < c.seq)
+            THEN '[MESSAGE BLOCKED] ' || c.sender || ' -> ' || c.receiver
+            ELSE '[MESSAGE DELIVERED] ' || c.sender || ' -> ' || c.receiver || ': ' ||
+                 {_MASK.format(text='c.text', words='list_filter(dict.ws, lambda e: e.s < c.seq)')} END AS line
+FROM chat_messages c, dict
+WHERE length(c.sender) >= 1 AND length(c.receiver) >= 1 AND length(c.text) >= 1
+"""

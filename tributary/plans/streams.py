@@ -32,6 +32,20 @@ def moderate_chat_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
                                table_stream(spark, tables_dir, "word_events", max_files), work)
 
 
+def moderation_audit_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """The audit lines the live moderation job writes: one per valid message, blocked or delivered.
+
+    Rules apply from their first seq on, as in :func:`moderate_chat_stream`.
+    """
+    work = work_dir or new_run_dir(spark, "moderation_audit_stream")
+    writer, _, audit_dir = SMod.moderate_stream(table_stream(spark, tables_dir, "chat_messages", max_files),
+                                                table_stream(spark, tables_dir, "block_events", max_files),
+                                                table_stream(spark, tables_dir, "word_events", max_files), work)
+    run_available(writer)
+    return read_batches(spark, audit_dir, "seq bigint, line string")
+
+
 def stream_block_filter(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Messages not blocked as of their arrival, with block lists kept across batches."""
