@@ -48,7 +48,11 @@ def merge_stream(log: DataFrame, topics: dict[str, str], work_dir: str, buckets:
             typed = C.typed_changes(classified.where(F.col("topic") == topic), fields)
             changes = typed.select("id", "op", "lsn", "offset", *fields) \
                            .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+            # The merge reads the batch's changes for the touched buckets, the
+            # new state and the manifest; they are parsed once for all three.
+            changes = changes.persist()
             merge_batch(spark, changes, state_dir, batch_id, list(fields))
+            changes.unpersist()
         classified.unpersist()
 
     writer = log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
