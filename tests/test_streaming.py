@@ -55,6 +55,23 @@ def test_moderation_stream_survives_restart(spark, scratch):
                      .unionByName(asof_only_blocked(spark, src)))
 
 
+def test_moderation_stream_with_rule_snapshots_equals_batch(spark, scratch):
+    src = data_dir("sf0.01")
+    bounds = seq_bounds(src)
+    want = moderation.moderate_chat_asof(spark, src)
+    for every in (1, 2):
+        data = os.path.join(scratch, f"data-{every}")
+        os.makedirs(data)
+        work = os.path.join(scratch, f"work-{every}")
+        for phase in ([0, 1], [2, 3]):
+            for name in ("chat_messages", "block_events", "word_events"):
+                split_table(src, data, name, "seq", phase, bounds)
+            got = streams.moderate_chat_stream(spark, data, work_dir=work, max_files=1, compact_every=every)
+        assert os.path.isdir(os.path.join(work, "rules", "blocks-snapshots"))
+        assert got.count() == want.count()
+        assert same_rows(got, want)
+
+
 def asof_only_blocked(spark, src):
     """Messages blocked only by a block that came after them: delivered by the as-of filter."""
     from tributary.operators import moderation as M

@@ -24,12 +24,16 @@ TOPICS = {"users": "shopdb.public.users", "orders": "shopdb.public.orders"}
 
 
 def moderate_chat_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
-    """Moderation while block and word rules stream in; rules apply from their first seq on."""
+                         max_files: int | None = None, compact_every: int = 16) -> DataFrame:
+    """Moderation while block and word rules stream in; rules apply from their first seq on.
+
+    The rules learned so far are merged into a snapshot every ``compact_every`` batches.
+    """
     work = work_dir or new_run_dir(spark, "moderate_chat_stream")
     return SMod.run_moderation(table_stream(spark, tables_dir, "chat_messages", max_files),
                                table_stream(spark, tables_dir, "block_events", max_files),
-                               table_stream(spark, tables_dir, "word_events", max_files), work)
+                               table_stream(spark, tables_dir, "word_events", max_files), work,
+                               compact_every=compact_every)
 
 
 def moderation_audit_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

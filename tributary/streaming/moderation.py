@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tributary.functions.render import moderation_line
 from tributary.operators import moderation as M
 from tributary.operators.evaluation import spread
-from tributary.streaming.common import read_batch, read_batches, run_available, version_path, write_batch
+from tributary.streaming.common import (read_batch, read_batch_range, read_batches, run_available,
+                                        version_path, write_batch)
 
 PAIR_SCHEMA = "user string, blocked_user string, first_seq bigint"
 WORD_SCHEMA = "word string, first_seq bigint"
@@ -43,12 +44,21 @@ def tagged_union(chat: DataFrame, blocks: DataFrame | None = None,
 
 
 class RuleStore:
-    """Block pairs and banned words learned so far, one folder per batch."""
+    """Block pairs and banned words learned so far.
+
+    Each batch writes its new rules to a folder named by its batch id.  Every
+    ``compact_every`` batches the rules up to that batch are also merged into
+    a snapshot, so reading the rules in force reads one snapshot and fewer
+    than ``compact_every`` batch folders, however long the stream has run.
+    Snapshots are built from folders that no later batch changes, so a
+    replayed batch rewrites the same snapshot.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
         self.spark = spark
         self.blocks = f"{folder}/blocks"
         self.words = f"{folder}/words"
+        self.compact_every = compact_every
 
     def add(self, batch: DataFrame, batch_id: int, with_words: bool) -> None:
         blocks = batch.where(F.col("kind") == "block").select("seq", "user", "blocked_user")
@@ -58,25 +68,45 @@ class RuleStore:
             dictionary = (words.where(F.length("word") >= 1).groupBy("word")
                           .agg(F.min("seq").alias("first_seq")))
             write_batch(dictionary, self.words, batch_id)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self._snapshot(self.blocks, PAIR_SCHEMA, ["user", "blocked_user"], batch_id)
+            if with_words:
+                self._snapshot(self.words, WORD_SCHEMA, ["word"], batch_id)
+
+    def _upto(self, folder: str, schema: str, upto: int) -> DataFrame:
+        """Rule rows of batches 0..upto: the newest snapshot at or before ``upto`` plus later batches."""
+        snap = (upto // self.compact_every) * self.compact_every
+        if snap == 0:
+            return read_batch_range(self.spark, folder, schema, 0, upto)
+        base = self.spark.read.schema(schema).parquet(version_path(f"{folder}-snapshots", snap))
+        if snap == upto:
+            return base
+        return base.unionByName(read_batch_range(self.spark, folder, schema, snap + 1, upto))
+
+    def _snapshot(self, folder: str, schema: str, keys: list[str], batch_id: int) -> None:
+        merged = (self._upto(folder, schema, batch_id - 1)
+                  .unionByName(read_batch_range(self.spark, folder, schema, batch_id, batch_id))
+                  .groupBy(*keys).agg(F.min("first_seq").alias("first_seq")))
+        merged.write.mode("overwrite").parquet(version_path(f"{folder}-snapshots", batch_id))
 
     def block_rules(self, upto: int) -> DataFrame:
         """Rule rows shaped like block events (user, blocked_user, seq) for the join."""
-        pairs = read_batches(self.spark, self.blocks, PAIR_SCHEMA, upto)
+        pairs = self._upto(self.blocks, PAIR_SCHEMA, upto)
         return pairs.groupBy("user", "blocked_user").agg(F.min("first_seq").alias("seq"))
 
     def word_rules(self, upto: int) -> DataFrame:
-        words = read_batches(self.spark, self.words, WORD_SCHEMA, upto)
+        words = self._upto(self.words, WORD_SCHEMA, upto)
         return words.groupBy("word").agg(F.min("first_seq").alias("seq"))
 
 
 def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_dir: str,
-                    with_words: bool = True, validate: bool = True):
+                    with_words: bool = True, validate: bool = True, compact_every: int = 16):
     """Start moderation over three streams; returns (query, output folder, audit folder).
 
     ``with_words=False, validate=False`` is the plain block filter.
     """
     spark = chat.sparkSession
-    rules = RuleStore(spark, f"{work_dir}/rules")
+    rules = RuleStore(spark, f"{work_dir}/rules", compact_every)
     out_dir, audit_dir = f"{work_dir}/delivered", f"{work_dir}/audit"
     events = tagged_union(chat, blocks, words if with_words else None)
 
@@ -107,9 +137,9 @@ def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_d
 
 
 def run_moderation(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_dir: str,
-                   with_words: bool = True, validate: bool = True) -> DataFrame:
+                   with_words: bool = True, validate: bool = True, compact_every: int = 16) -> DataFrame:
     """Run until the available input is consumed and return the delivered messages so far."""
-    writer, out_dir, _ = moderate_stream(chat, blocks, words, work_dir, with_words, validate)
+    writer, out_dir, _ = moderate_stream(chat, blocks, words, work_dir, with_words, validate, compact_every)
     run_available(writer)
     return read_batches(chat.sparkSession, out_dir, DELIVERED_SCHEMA)
 
