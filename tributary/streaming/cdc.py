@@ -72,19 +72,19 @@ def merge_batch(spark: SparkSession, changes: DataFrame, state_dir: str, batch_i
     cols = ["id", "op", "lsn", "offset", *fields]
     touched = changes.select("bucket").distinct()
     prev_manifest = _manifest(spark, state_dir, batch_id)
+    candidates = changes.select(*cols, "bucket")
     if prev_manifest is not None:
-        prior = spark.read.schema(", ".join([
-            "id bigint", "op string", "lsn bigint", "offset bigint",
-            *[f"`{f}` {t}" for f, t in _types(fields).items()], "bucket int", "version long"]))\
-            .parquet(f"{state_dir}/data")
-        # Current rows of the touched buckets only: partition pruning on bucket and version.
-        # Static pruning keeps this batch's own (possibly half-written) version out of the read.
-        prior = prior.where(F.col("version") < F.lit(batch_id))
-        live = prior.join(F.broadcast(prev_manifest), ["bucket", "version"]) \
-                    .join(F.broadcast(touched), "bucket").select(*cols, "bucket")
-        candidates = live.unionByName(changes.select(*cols, "bucket"))
-    else:
-        candidates = changes.select(*cols, "bucket")
+        # The previous manifest names the one folder holding each bucket's current rows; it
+        # and the touched buckets have at most `buckets` rows, so the folders of the touched
+        # buckets are named directly and nothing else of the state is listed or read.
+        live = (prev_manifest.join(F.broadcast(touched), "bucket")
+                .select(F.concat(F.lit(f"{state_dir}/data/version="), F.col("version").cast("string"),
+                                 F.lit("/bucket="), F.col("bucket").cast("string")).alias("p"))
+                .collect())
+        if live:
+            prior = (spark.read.schema(_state_schema(fields)).option("basePath", f"{state_dir}/data")
+                     .parquet(*[r["p"] for r in live]))
+            candidates = prior.select(*cols, "bucket").unionByName(candidates)
     # Shuffling on the bucket alone also clusters (bucket, id) for the
     # aggregation, and puts each bucket into one task: one file per bucket.
     last = (candidates.repartition("bucket").groupBy("bucket", "id")
@@ -104,18 +104,31 @@ def merge_batch(spark: SparkSession, changes: DataFrame, state_dir: str, batch_i
 _FIELD_TYPES = {**C.USERS, **C.ORDERS}
 
 
+def _state_schema(fields: list[str]) -> str:
+    return ", ".join(["id bigint", "op string", "lsn bigint", "offset bigint",
+                      *[f"`{f}` {t}" for f, t in _types(fields).items()], "bucket int", "version long"])
+
+
 def _types(fields: list[str]) -> dict[str, str]:
     return {f: _FIELD_TYPES[f] for f in fields}
 
 
 def current_table(spark: SparkSession, state_dir: str, fields: list[str]) -> DataFrame:
-    """Rows of the stored table after the newest batch: live keys whose last change is not a delete."""
+    """Rows of the stored table after the newest batch: live keys whose last change is not a delete.
+
+    Only the bucket folders named by the newest manifest (at most one per bucket) are read.
+    """
     manifests = spark.read.parquet(f"{state_dir}/manifest")
-    newest = manifests.agg(F.max("v")).scalar()
-    manifest = manifests.where(F.col("v") == newest).drop("v")
-    data = spark.read.parquet(f"{state_dir}/data")
-    live = data.join(F.broadcast(manifest), ["bucket", "version"])
-    return live.where(F.col("op") != "d").select("id", *fields)
+    newest = manifests.agg(F.max("v")).first()[0]
+    live = (manifests.where(F.col("v") == newest)
+            .select(F.concat(F.lit(f"{state_dir}/data/version="), F.col("version").cast("string"),
+                             F.lit("/bucket="), F.col("bucket").cast("string")).alias("p"))
+            .collect())
+    if not live:
+        return spark.createDataFrame([], _state_schema(fields)).select("id", *fields)
+    data = (spark.read.schema(_state_schema(fields)).option("basePath", f"{state_dir}/data")
+            .parquet(*[r["p"] for r in live]))
+    return data.where(F.col("op") != "d").select("id", *fields)
 
 
 def window_count_stream(log: DataFrame, schema: str, tables: list[str], work_dir: str,
