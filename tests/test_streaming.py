@@ -94,10 +94,15 @@ def test_rule_tables_and_merge_survive_restart(spark, scratch):
         split_table(src, data, "change_log", "offset", phase, offsets)
         blocks = streams.blocklist_table_stream(spark, data, os.path.join(scratch, "b"), 1)
         words = streams.banned_words_stream(spark, data, os.path.join(scratch, "w"), 1)
+        # The same tables with a snapshot after every batch.
+        blocks_snap = streams.blocklist_table_stream(spark, data, os.path.join(scratch, "bs"), 1, 1)
+        words_snap = streams.banned_words_stream(spark, data, os.path.join(scratch, "ws"), 1, 1)
         users = streams.cdc_incremental_merge(spark, data, os.path.join(scratch, "m"), 1)
         changes = streams.cdc_change_stream(spark, data, os.path.join(scratch, "c"), 1)
     assert same_rows(blocks, moderation.build_blocklists(spark, src))
     assert same_rows(words, moderation.build_banned_words(spark, src))
+    assert same_rows(blocks_snap, moderation.build_blocklists(spark, src))
+    assert same_rows(words_snap, moderation.build_banned_words(spark, src))
     assert same_rows(users, cdc.cdc_current_users(spark, src))
     assert same_rows(streams.merged_orders(spark, os.path.join(scratch, "m")), cdc.cdc_current_orders(spark, src))
     batch = cdc.classify_changes(spark, src).where("split(topic, '[.]')[2] in ('users', 'orders')")

@@ -60,23 +60,23 @@ def stream_block_filter(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 
 def blocklist_table_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, compact_every: int = 16) -> DataFrame:
     """The per-user block-list table, updated from the block stream batch after batch."""
     work = work_dir or new_run_dir(spark, "blocklist_table_stream")
-    writer, table_dir = SMod.rule_table_stream(table_stream(spark, tables_dir, "block_events", max_files),
-                                               work, "blocks")
+    writer, table = SMod.rule_table_stream(table_stream(spark, tables_dir, "block_events", max_files),
+                                           work, "blocks", compact_every)
     run_available(writer)
-    return SMod.latest_version(spark, table_dir)
+    return table.current()
 
 
 def banned_words_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, compact_every: int = 16) -> DataFrame:
     """The banned-word dictionary, updated from the word stream batch after batch."""
     work = work_dir or new_run_dir(spark, "banned_words_stream")
-    writer, table_dir = SMod.rule_table_stream(table_stream(spark, tables_dir, "word_events", max_files),
-                                               work, "words")
+    writer, table = SMod.rule_table_stream(table_stream(spark, tables_dir, "word_events", max_files),
+                                           work, "words", compact_every)
     run_available(writer)
-    return SMod.latest_version(spark, table_dir)
+    return table.current()
 
 
 def cdc_change_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

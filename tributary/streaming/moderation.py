@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tributary.functions.render import moderation_line
 from tributary.operators import moderation as M
 from tributary.operators.evaluation import spread
-from tributary.streaming.common import (read_batch, read_batch_range, read_batches, run_available,
-                                        version_path, write_batch)
+from tributary.streaming.common import (AddOnlyTable, read_batch, read_batches, run_available,
+                                        write_batch)
 
 PAIR_SCHEMA = "user string, blocked_user string, first_seq bigint"
 WORD_SCHEMA = "word string, first_seq bigint"
@@ -43,60 +43,38 @@ def tagged_union(chat: DataFrame, blocks: DataFrame | None = None,
     return out
 
 
+def _first_seen(keys: list[str]):
+    return lambda rows: rows.groupBy(*keys).agg(F.min("first_seq").alias("first_seq"))
+
+
 class RuleStore:
-    """Block pairs and banned words learned so far.
-
-    Each batch writes its new rules to a folder named by its batch id.  Every
-    ``compact_every`` batches the rules up to that batch are also merged into
-    a snapshot, so reading the rules in force reads one snapshot and fewer
-    than ``compact_every`` batch folders, however long the stream has run.
-    Snapshots are built from folders that no later batch changes, so a
-    replayed batch rewrites the same snapshot.
+    """Block pairs and banned words learned so far, as add-only tables with snapshots.
+
+    A batch writes only its new rules; reading the rules in force reads one
+    snapshot and fewer than ``compact_every`` batch folders, however long the
+    stream has run.
     """
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
-        self.spark = spark
-        self.blocks = f"{folder}/blocks"
-        self.words = f"{folder}/words"
-        self.compact_every = compact_every
+        self.blocks = AddOnlyTable(spark, f"{folder}/blocks", PAIR_SCHEMA,
+                                   _first_seen(["user", "blocked_user"]), compact_every)
+        self.words = AddOnlyTable(spark, f"{folder}/words", WORD_SCHEMA, _first_seen(["word"]), compact_every)
 
     def add(self, batch: DataFrame, batch_id: int, with_words: bool) -> None:
         blocks = batch.where(F.col("kind") == "block").select("seq", "user", "blocked_user")
-        write_batch(M.block_pairs(blocks), self.blocks, batch_id)
+        self.blocks.add(M.block_pairs(blocks), batch_id)
         if with_words:
             words = batch.where(F.col("kind") == "word").select("seq", "word")
             dictionary = (words.where(F.length("word") >= 1).groupBy("word")
                           .agg(F.min("seq").alias("first_seq")))
-            write_batch(dictionary, self.words, batch_id)
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            self._snapshot(self.blocks, PAIR_SCHEMA, ["user", "blocked_user"], batch_id)
-            if with_words:
-                self._snapshot(self.words, WORD_SCHEMA, ["word"], batch_id)
-
-    def _upto(self, folder: str, schema: str, upto: int) -> DataFrame:
-        """Rule rows of batches 0..upto: the newest snapshot at or before ``upto`` plus later batches."""
-        snap = (upto // self.compact_every) * self.compact_every
-        if snap == 0:
-            return read_batch_range(self.spark, folder, schema, 0, upto)
-        base = self.spark.read.schema(schema).parquet(version_path(f"{folder}-snapshots", snap))
-        if snap == upto:
-            return base
-        return base.unionByName(read_batch_range(self.spark, folder, schema, snap + 1, upto))
-
-    def _snapshot(self, folder: str, schema: str, keys: list[str], batch_id: int) -> None:
-        merged = (self._upto(folder, schema, batch_id - 1)
-                  .unionByName(read_batch_range(self.spark, folder, schema, batch_id, batch_id))
-                  .groupBy(*keys).agg(F.min("first_seq").alias("first_seq")))
-        merged.write.mode("overwrite").parquet(version_path(f"{folder}-snapshots", batch_id))
+            self.words.add(dictionary, batch_id)
 
     def block_rules(self, upto: int) -> DataFrame:
         """Rule rows shaped like block events (user, blocked_user, seq) for the join."""
-        pairs = self._upto(self.blocks, PAIR_SCHEMA, upto)
-        return pairs.groupBy("user", "blocked_user").agg(F.min("first_seq").alias("seq"))
+        return self.blocks.current(upto).withColumnRenamed("first_seq", "seq")
 
     def word_rules(self, upto: int) -> DataFrame:
-        words = self._upto(self.words, WORD_SCHEMA, upto)
-        return words.groupBy("word").agg(F.min("first_seq").alias("seq"))
+        return self.words.current(upto).withColumnRenamed("first_seq", "seq")
 
 
 def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_dir: str,
@@ -144,37 +122,46 @@ def run_moderation(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_di
     return read_batches(chat.sparkSession, out_dir, DELIVERED_SCHEMA)
 
 
-def rule_table_stream(events: DataFrame, work_dir: str, kind: str):
+BLOCKLIST_SCHEMA = "user string, blocked array<string>, first_seq bigint"
+DICTIONARY_SCHEMA = "word string, first_seq bigint, times bigint"
+
+
+def _merge_blocklists(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("blocked")))).alias("blocked"),
+        F.min("first_seq").alias("first_seq"))
+
+
+def _merge_dictionary(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(F.min("first_seq").alias("first_seq"),
+                                    F.sum("times").cast("long").alias("times"))
+
+
+def rule_table(spark: SparkSession, work_dir: str, kind: str, compact_every: int = 16) -> AddOnlyTable:
+    """The block-list table (``kind='blocks'``) or dictionary (``kind='words'``) of a rule stream."""
+    if kind == "blocks":
+        return AddOnlyTable(spark, f"{work_dir}/table", BLOCKLIST_SCHEMA, _merge_blocklists, compact_every)
+    return AddOnlyTable(spark, f"{work_dir}/table", DICTIONARY_SCHEMA, _merge_dictionary, compact_every)
+
+
+def rule_table_stream(events: DataFrame, work_dir: str, kind: str, compact_every: int = 16):
     """Keep the block-list table (``kind='blocks'``) or dictionary (``kind='words'``) current.
 
-    Each batch writes a new table version: the previous version merged with
-    the batch's partial aggregate.  A replayed batch rewrites the same
-    version from the same inputs, so replays change nothing.
+    Each batch stores its partial aggregate; the table is the merge of the
+    newest snapshot and the batches after it (see :class:`AddOnlyTable`).
+    Returns the stream writer and the table, read with ``table.current()``.
     """
-    spark = events.sparkSession
-    table_dir = f"{work_dir}/table"
+    table = rule_table(events.sparkSession, work_dir, kind, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if kind == "blocks":
             part = M.build_blocklists(batch.select("seq", "user", "blocked_user"))
-            schema = "user string, blocked array<string>, first_seq bigint"
         else:
             part = M.build_banned_words(batch.select("seq", "word"))
-            schema = "word string, first_seq bigint, times bigint"
-        if batch_id > 0:
-            prev = spark.read.schema(schema).parquet(version_path(table_dir, batch_id - 1))
-            part = prev.unionByName(part)
-        if kind == "blocks":
-            merged = part.groupBy("user").agg(
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("blocked")))).alias("blocked"),
-                F.min("first_seq").alias("first_seq"))
-        else:
-            merged = part.groupBy("word").agg(F.min("first_seq").alias("first_seq"),
-                                              F.sum("times").cast("long").alias("times"))
-        merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+        table.add(part, batch_id)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
-    return writer, table_dir
+    return writer, table
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
