@@ -230,3 +230,42 @@ def test_join_path_masks_whole_tables_like_the_inline_path(spark):
             joined = M.censor(chat, M.banned_dictionary(words, max_words=-1), asof=asof)
             assert inline.count() == joined.count() == chat.count()
             assert inline.exceptAll(joined).count() == 0, (scale, asof)
+
+
+def test_unblocked_and_blocked_messages_split_the_input(spark):
+    from tests.duck import data_dir
+    from tributary.sources.tables import read_table
+    for scale in ("sf0.001", "odd"):
+        chat = read_table(spark, data_dir(scale), "chat_messages").select("seq", "sender", "receiver", "text")
+        blocks = read_table(spark, data_dir(scale), "block_events")
+        for asof in (False, True):
+            kept = M.drop_blocked(chat, blocks, asof=asof).select("seq")
+            stopped = M.blocked_messages(chat, blocks, asof=asof).select("seq")
+            assert kept.join(stopped, "seq").count() == 0
+            both = kept.unionByName(stopped)
+            assert both.count() == chat.count()
+            assert both.exceptAll(chat.select("seq")).count() == 0
+
+
+def test_masking_keeps_the_length_of_every_text(spark):
+    from tests.duck import data_dir
+    from tributary.sources.tables import read_table
+    for scale in ("sf0.01", "odd"):
+        chat = read_table(spark, data_dir(scale), "chat_messages").select("seq", "text")
+        words = read_table(spark, data_dir(scale), "word_events")
+        out = M.censor(chat.withColumnRenamed("text", "original").withColumn("text", F.col("original")),
+                       M.banned_dictionary(words))
+        assert out.where(~F.char_length("text").eqNullSafe(F.char_length("original"))).count() == 0
+
+
+def test_reconciliation_diff_turns_the_rebuilt_table_into_the_dump(spark):
+    from tests.duck import data_dir
+    from tributary.plans import cdc as P
+    from tributary.sources.tables import read_table
+    for scale in ("sf0.001", "odd"):
+        rebuilt = P.cdc_current_users(spark, data_dir(scale))
+        dump = read_table(spark, data_dir(scale), "db_users").select("id", *C.USERS)
+        diff = P.reconcile_users(spark, data_dir(scale))
+        back = C.apply_diff(rebuilt, diff, "id", list(C.USERS))
+        assert back.count() == dump.count()
+        assert back.exceptAll(dump).count() == 0 and dump.exceptAll(back).count() == 0
