@@ -134,21 +134,33 @@ def banned_dictionary(words: DataFrame, max_bytes: int = INLINE_DICTIONARY_MAX_B
     return Dictionary(dictionary, inline)
 
 
+# A word is matched to texts on its first ANCHOR code points (all of them
+# when shorter): the longer the anchor, the fewer words share it, so a large
+# dictionary gives each text few candidates.
+ANCHOR = 4
+
+
 def _grams(chars: Column) -> Column:
-    """Distinct 1- and 2-code-point substrings of a text given as its code points, plus ''
-    for star words."""
+    """Distinct substrings of 1 to ANCHOR code points of a text given as its code points,
+    plus '' for star words."""
     n = F.size(chars)
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                        lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1)))
-    return F.array_distinct(F.concat(chars, F.when(n >= 2, pairs).otherwise(F.array()),
-                                     F.array(F.lit(""))))
+    parts = [chars]
+    for k in range(2, ANCHOR + 1):
+        starts = F.sequence(F.lit(1), F.greatest(n - (k - 1), F.lit(1)))
+        parts.append(F.when(n >= k, F.transform(starts, _gram_at(chars, k))).otherwise(F.array()))
+    return F.array_distinct(F.concat(*parts, F.array(F.lit(""))))
+
+
+def _gram_at(chars: Column, k: int):
+    """The function from a 1-based start position to the k code points from there."""
+    return lambda i: F.concat(*[F.element_at(chars, i + j) for j in range(k)])
 
 
 def _word_gram(word: Column) -> Column:
     # Masking only ever writes '*', so a word without '*' can match only where
-    # its first two code points already stood in the original text.  Words
+    # its first code points already stood in the original text.  Words
     # containing '*' may appear after masking and are tried on every text.
-    return F.when(F.instr(word, "*") > 0, F.lit("")).otherwise(F.substring(word, 1, 2))
+    return F.when(F.instr(word, "*") > 0, F.lit("")).otherwise(F.substring(word, 1, ANCHOR))
 
 
 def _candidates(msgs: DataFrame, dictionary: Dictionary, asof: bool) -> DataFrame:
