@@ -44,3 +44,12 @@ def test_log_stream_writes_every_line_once(spark, scratch):
     q = L.write_log_stream(lines, out, os.path.join(scratch, "ck")).trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.read.text(out).count() == spark.read.parquet(src).count()
+
+
+def test_topic_listing_with_a_prefix_keeps_only_those_topics(spark):
+    log = L.read_log(spark, data_dir("odd"), "msg_log", "change_log")
+    every = L.partition_stats(log)
+    some = L.partition_stats(log, prefix="shopdb.")
+    assert some.count() > 0
+    assert some.where(~F.col("topic").startswith("shopdb.")).count() == 0
+    assert every.where(F.col("topic").startswith("shopdb.")).exceptAll(some).count() == 0

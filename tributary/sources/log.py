@@ -68,8 +68,14 @@ def read_after(log: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).drop("next_offset")
 
 
-def partition_stats(log: DataFrame) -> DataFrame:
-    """Per (topic, partition): distinct records, offset range and time range."""
+def partition_stats(log: DataFrame, prefix: str | None = None) -> DataFrame:
+    """Per (topic, partition): distinct records, offset range and time range.
+
+    With ``prefix``, only topics whose name starts with it are listed; the
+    filter reaches the scan.
+    """
+    if prefix is not None:
+        log = log.where(F.col("topic").startswith(prefix))
     return (log.groupBy("topic", "partition")
             .agg(F.count_distinct("offset").alias("records"),
                  F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
