@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.duck import data_dir
@@ -53,3 +54,32 @@ def test_topic_listing_with_a_prefix_keeps_only_those_topics(spark):
     assert some.count() > 0
     assert some.where(~F.col("topic").startswith("shopdb.")).count() == 0
     assert every.where(F.col("topic").startswith("shopdb.")).exceptAll(some).count() == 0
+
+
+def test_published_records_decode_back_with_keys_together(spark):
+    chat = read_table(spark, data_dir("odd"), "chat_messages")
+    out = L.publish(chat, "chat.out", ["sender", "receiver", "text"], 4, ["seq"], key="sender")
+    assert out.count() == chat.count()
+    w = Window.partitionBy("partition").orderBy("offset")
+    assert out.withColumn("n", F.row_number().over(w) - 1).where(F.col("n") != F.col("offset")).count() == 0
+    keyed = out.where(F.col("key").isNotNull()).groupBy("key").agg(F.count_distinct("partition").alias("p"))
+    assert keyed.where(F.col("p") > 1).count() == 0
+    empty = chat.where(F.col("sender") == "").count()
+    assert out.where(F.col("key").isNull()).count() == chat.where(F.col("sender").isNull()).count() + empty
+    back = out.select(F.from_json(F.decode("value", "UTF-8"),
+                                  "sender string, receiver string, text string").alias("r")).select("r.*")
+    assert back.exceptAll(chat.select("sender", "receiver", "text")).count() == 0
+
+
+def test_latest_positions_skip_what_was_there_at_start(spark):
+    log = read_table(spark, data_dir("odd"), "msg_log").dropDuplicates(["topic", "partition", "offset"])
+    ends = L.end_offsets(log)
+    first_half = log.join(ends, ["topic", "partition"]).where(F.col("offset") < F.col("end_offset") / 2) \
+        .select(*L.LOG_COLUMNS)
+    at_start = L.start_positions(first_half, "latest")
+    newer = L.read_after(log, at_start)
+    want = log.join(first_half.select("topic", "partition", "offset"), ["topic", "partition", "offset"],
+                    "left_anti")
+    key = ["topic", "partition", "offset"]
+    assert sorted(map(tuple, newer.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+    assert L.read_after(log, L.start_positions(first_half, "earliest")).count() == log.count()

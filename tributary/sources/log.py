@@ -56,6 +56,45 @@ def write_log_stream(entries: DataFrame, path: str, checkpoint: str, line_col: s
             .option("path", path).option("checkpointLocation", checkpoint).outputMode("append"))
 
 
+def publish(rows: DataFrame, topic: str, fields: list[str], partitions: int, order_by: list[str],
+            key: str | None = None) -> DataFrame:
+    """Rows as records of ``topic``: UTF-8 JSON of ``fields`` (nulls kept) as the value.
+
+    With ``key``, that column (as UTF-8; an empty key becomes null) keys the
+    record and equal keys share a partition; without it, rows spread over
+    the partitions by hash.  Offsets are dense from 0 per partition in
+    ``order_by`` order, which must order the rows totally.
+    """
+    from tributary.operators.offsets import dense_offsets
+    value = F.encode(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), "UTF-8")
+    if key is not None:
+        key_bytes = F.when(F.length(F.col(key)) > 0, F.encode(F.col(key), "UTF-8"))
+        part = F.pmod(F.crc32(F.coalesce(key_bytes, F.lit(b""))), F.lit(partitions))
+    else:
+        key_bytes = F.lit(None).cast("binary")
+        part = F.pmod(F.xxhash64(*order_by), F.lit(partitions))
+    placed = rows.select(*order_by, key_bytes.alias("_key"), value.alias("_value"),
+                         part.cast("int").alias("_partition"))
+    numbered = dense_offsets(placed, "_partition", order_by, out_col="_offset")
+    return numbered.select(F.lit(topic).alias("topic"), F.col("_partition").alias("partition"),
+                           F.col("_offset").alias("offset"), F.col("_key").alias("key"),
+                           F.col("_value").alias("value"), F.current_timestamp().alias("timestamp"))
+
+
+def start_positions(log: DataFrame, start: str) -> DataFrame:
+    """Positions a new consumer group starts from: ``earliest`` (offset 0) or ``latest`` (the end).
+
+    Per (topic, partition) of ``log`` as it is now; reading later with
+    :func:`read_after` from ``latest`` positions returns only newer records.
+    """
+    ends = end_offsets(log)
+    if start == "earliest":
+        return ends.select("topic", "partition", F.lit(0).cast("long").alias("next_offset"))
+    if start == "latest":
+        return ends.select("topic", "partition", F.col("end_offset").alias("next_offset"))
+    raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
+
+
 def read_after(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after each partition's committed ``next_offset`` (0 when none).
 
