@@ -169,3 +169,20 @@ def test_batch_consumer_summaries_add_up_to_the_whole_log(spark):
     assert joined.where(F.col("next_offset").isNull() | F.col("want_next").isNull()).count() == 0
     assert joined.where(F.col("next_offset") != F.col("want_next")).count() == 0
     assert joined.where(F.col("records") < F.col("want_records")).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_produced_chat_records_decode_to_the_accepted_messages(spark, scale):
+    from tributary.plans import moderation
+    out = moderation.produce_chat_messages(spark, data_dir(scale))
+    accepted = moderation.validate_chat(spark, data_dir(scale)).where("accepted").select("seq")
+    chat_rows = read_table(spark, data_dir(scale), "chat_messages").join(accepted, "seq")
+    assert out.count() == chat_rows.count()
+    back = out.select(F.decode("key", "UTF-8").alias("key"), F.from_json(
+        F.decode("value", "UTF-8"), "sender string, receiver string, text string").alias("r"))
+    assert back.where(F.col("key") != F.col("r.sender")).count() == 0
+    assert back.select("r.*").exceptAll(chat_rows.select("sender", "receiver", "text")).count() == 0
+    per_key = out.groupBy("key").agg(F.count_distinct("partition").alias("p"))
+    assert per_key.where(F.col("p") > 1).count() == 0
+    w = Window.partitionBy("partition").orderBy("offset")
+    assert out.withColumn("n", F.row_number().over(w) - 1).where(F.col("n") != F.col("offset")).count() == 0

@@ -14,6 +14,11 @@ from tributary.operators import moderation as M
 from tributary.sources.tables import read_table
 
 
+# Topic the accepted chat messages are published to, and its partition count.
+CHAT_TOPIC = "messages"
+CHAT_PARTITIONS = 4
+
+
 def _chat(spark, d):
     return read_table(spark, d, "chat_messages")
 
@@ -90,6 +95,17 @@ def moderation_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "sender", "receiver", "outcome", "delivered_text", "masked")
 
 
+def produce_chat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted chat messages published to the chat topic as JSON records keyed by sender.
+
+    Invalid messages are refused at ingress, as the send endpoint does; the
+    rest keep arrival (seq) order within each of the topic's partitions.
+    """
+    from tributary.sources.log import publish
+    valid = M.valid_messages(_chat(spark, tables_dir).select("seq", "sender", "receiver", "text"))
+    return publish(valid, CHAT_TOPIC, list(M.CHAT_FIELDS), CHAT_PARTITIONS, ["seq"], key="sender")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DICT_SQL = """
