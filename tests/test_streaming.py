@@ -126,3 +126,27 @@ def test_replayed_merge_batch_changes_nothing(spark, scratch):
     os.utime(os.path.join(data, "change_log-9.parquet"), (1_700_000_100, 1_700_000_100))
     again = streams.cdc_incremental_merge(spark, data, work, 1)
     assert sorted(spark_rows(again)[1], key=repr) == sorted(rows, key=repr)
+
+
+def test_add_only_table_survives_replays_and_snapshots(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tributary.streaming.common import AddOnlyTable
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.min("first_seq").alias("first_seq"))
+
+    table = AddOnlyTable(spark, os.path.join(scratch, "t"), "k string, first_seq bigint", merge, compact_every=3)
+    batches = [[("a", 5), ("b", 7)], [("a", 2)], [], [("c", 9), ("b", 1)], [("d", 4)], [("a", 8)], [("e", 3)]]
+    want = {}
+    for i, rows in enumerate(batches):
+        table.add(spark.createDataFrame(rows, "k string, first_seq bigint"), i)
+        for k, v in rows:
+            want[k] = min(v, want.get(k, v))
+        got = {r["k"]: r["first_seq"] for r in table.current(i).collect()}
+        assert got == want, i
+    # Replaying batches (including the one that wrote a snapshot) changes nothing.
+    for i in (3, 4, 6):
+        table.add(spark.createDataFrame(batches[i], "k string, first_seq bigint"), i)
+    assert {r["k"]: r["first_seq"] for r in table.current().collect()} == want
+    assert os.path.isdir(os.path.join(scratch, "t-snapshots", "v=6"))
