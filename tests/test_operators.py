@@ -1,4 +1,7 @@
-"""Edge cases of the operators on small rows built by the tests."""
+"""Edge cases of the operators on small rows built by the tests.
+
+The rows built here (chat texts, user names, messages) are made up for the tests.
+"""
 
 import datetime as dt
 import json
