@@ -61,18 +61,21 @@ def publish(rows: DataFrame, topic: str, fields: list[str], partitions: int, ord
     """Rows as records of ``topic``: UTF-8 JSON of ``fields`` (nulls kept) as the value.
 
     With ``key``, that column (as UTF-8; an empty key becomes null) keys the
-    record and equal keys share a partition; without it, rows spread over
+    record and equal keys share a partition; rows without a key spread over
     the partitions by hash.  Offsets are dense from 0 per partition in
     ``order_by`` order, which must order the rows totally.
     """
     from tributary.operators.offsets import dense_offsets
     value = F.encode(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), "UTF-8")
+    spread_part = F.pmod(F.xxhash64(*order_by), F.lit(partitions))
     if key is not None:
+        # Records without a key spread like unkeyed ones instead of piling into one partition.
         key_bytes = F.when(F.length(F.col(key)) > 0, F.encode(F.col(key), "UTF-8"))
-        part = F.pmod(F.crc32(F.coalesce(key_bytes, F.lit(b""))), F.lit(partitions))
+        part = F.when(key_bytes.isNotNull(), F.pmod(F.crc32(key_bytes), F.lit(partitions))) \
+                .otherwise(spread_part)
     else:
         key_bytes = F.lit(None).cast("binary")
-        part = F.pmod(F.xxhash64(*order_by), F.lit(partitions))
+        part = spread_part
     placed = rows.select(*order_by, key_bytes.alias("_key"), value.alias("_value"),
                          part.cast("int").alias("_partition"))
     numbered = dense_offsets(placed, "_partition", order_by, out_col="_offset")
