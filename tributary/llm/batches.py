@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,3 +39,32 @@ def map_columns(df: DataFrame, schema: str, make: Callable[[], Callable[..., lis
                 [pa.array(c, type=f.type) for c, f in zip(columns, fields, strict=True)], schema=fields)
 
     return df.mapInArrow(run, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted batches, cut only where one of the first ``keys`` columns changes."""
+    held: list[np.ndarray] | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if held is not None:
+            columns = [np.concatenate([h, c]) for h, c in zip(held, columns, strict=True)]
+        changes = np.zeros(len(columns[0]) - 1, bool)
+        for key in columns[:keys]:
+            changes |= key[1:] != key[:-1]
+        # The last group may go on in the next batch.
+        ready = int(np.flatnonzero(changes)[-1]) + 1 if changes.any() else 0
+        held = [c[ready:] for c in columns]
+        if ready:
+            yield [c[:ready] for c in columns]
+    if held is not None:
+        yield held
+
+
+def group_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where the groups of equal keys begin in sorted columns, and the number of rows at the end."""
+    changes = np.ones(len(keys[0]), bool)
+    if len(changes):
+        changes[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.append(np.flatnonzero(changes), len(changes))

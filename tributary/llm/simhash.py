@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tributary.llm.batches import map_columns
+from tributary.llm.batches import group_starts, map_columns, whole_groups
 from tributary.llm.components import connected_components
 from tributary.session import reliable
 from tributary.sources.tables import read_table
@@ -115,19 +115,13 @@ class Ring:
 def links_of_buckets(ring: Ring):
     """A function over batches sorted by ``bucket`` that yields the links within each bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64)] * 3
-        for batch in batches:
-            columns = [np.append(h, c.to_numpy(zero_copy_only=False)) for h, c in zip(held, batch.columns, strict=True)]
-            # The last bucket may go on in the next batch.
-            ready = int(np.searchsorted(columns[0], columns[0][-1])) if batch.num_rows else 0
-            held = [c[ready:] for c in columns]
-            yield linked(*(c[:ready] for c in columns))
-        yield linked(*held)
+        for columns in whole_groups(batches):
+            yield linked(*columns)
 
     def linked(bucket: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
         prints = prints.view(np.uint64)
-        starts = np.flatnonzero(np.append(True, np.diff(bucket) != 0)[:len(bucket)])
-        sizes = np.diff(np.append(starts, len(bucket)))
+        starts = group_starts(bucket)
+        sizes, starts = np.diff(starts), starts[:-1]
         pairs = starts[sizes == 2]
         pairs = pairs[ring.near(prints[pairs], prints[pairs + 1])] if len(pairs) else pairs
         a, b = [ids[pairs]], [ids[pairs + 1]] if len(pairs) else [ids[pairs]]
