@@ -16,7 +16,7 @@ from tributary.sources.tables import read_table
 
 MIN_BYTES = 400
 GRAM = 32  # bytes of an anchor
-BLOCK_BYTES = 4 << 20  # strings sorted together; one anchor's strings are never split
+BLOCK_BYTES = 1 << 20  # strings sorted together; one anchor's strings are never split
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
@@ -46,19 +46,30 @@ def anchored_pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, n
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of the rotations of ``text`` (values up to 256) in the order of at least their first ``depth`` values."""
-    size = len(text)
-    rank, known = np.zeros(size, np.int64), 6
+    size, known = len(text), 6
+    rank = np.zeros(size, np.int64)
     for i in range(known):
         rank = rank * 257 + np.roll(text, -i)
-    while True:
-        order = np.argsort(rank, kind="stable")
-        ranked = rank[order]
-        new = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]))
-        if known >= depth or new[-1] == size - 1:
-            return order
-        rank[order] = new
-        rank = rank * size + np.roll(rank, -known)
+    order = np.argsort(rank)
+    ranked = rank[order]
+    opens = np.append(True, ranked[1:] != ranked[:-1])
+    rank[order] = np.maximum.accumulate(np.where(opens, np.arange(size), 0))
+    while known < depth:
+        # Only suffixes that still tie with a neighbour need another look; a rank is the place of its first.
+        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        if not len(tied):
+            break
+        starts = order[tied]
+        ahead = starts + known
+        ahead[ahead >= size] -= size
+        key = rank[starts] * size + rank[ahead]
+        sorting = np.argsort(key)
+        key, starts = key[sorting], starts[sorting]
+        order[tied] = starts
+        opens[tied] = np.append(True, key[1:] != key[:-1])
+        rank[starts] = np.maximum.accumulate(np.where(opens[tied], tied, 0))
         known *= 2
+    return order
 
 
 def ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +94,7 @@ def repeated_starts(parts: list[bytes], length: int) -> np.ndarray:
     size = len(text)
     order = suffix_order(text, length)
     before = text[order - 1]
-    by_letter = np.argsort(before, kind="stable")
+    by_letter = np.argsort(before.astype(np.uint16), kind="stable")
     step = np.empty(size, np.int64)  # the suffix that starts one letter earlier
     step[by_letter] = np.arange(size)
     same = before[by_letter[1:]] == before[by_letter[:-1]]
