@@ -15,7 +15,7 @@ from tributary.sources.tables import read_table
 
 def panel_by_panel(spark, tables_dir):
     """Each panel filtered, scaled and stepped on its own, then all rates."""
-    samples = read_table(spark, tables_dir, "metric_samples")
+    samples = X.label_samples(read_table(spark, tables_dir, "metric_samples"), {})
     parts = []
     for title, names in P.PANELS.items():
         s = samples.where(F.col("name").isin(names))
@@ -41,3 +41,13 @@ def test_dashboard_equals_panels_one_by_one(spark, scale):
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_every_panel_has_rows(spark):
+    panels = {r[0] for r in P.connect_dashboard(spark, data_dir("sf0.1")).select("panel").distinct().collect()}
+    assert panels - {"counter rates"} == {
+        "connector and task counts", "connected and record errors", "start-up successes and failures",
+        "write and poll rate", "event totals", "lag", "queue size", "errors and filtered events", "memory by area",
+        "cpu and gc", "rebalances"}
+    scored = P.metric_anomalies(spark, data_dir("sf0.1")).select("name").distinct().collect()
+    assert any("error" in r[0].lower() for r in scored)

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from tests.duck import data_dir, spark_rows
 from tributary.plans import cdc, moderation, streams
@@ -150,3 +151,48 @@ def test_add_only_table_survives_replays_and_snapshots(spark, scratch):
         table.add(spark.createDataFrame(batches[i], "k string, first_seq bigint"), i)
     assert {r["k"]: r["first_seq"] for r in table.current().collect()} == want
     assert os.path.isdir(os.path.join(scratch, "t-snapshots", "v=6"))
+
+
+def cut_by(src_dir, dst_dir, name, keys, order=None):
+    """Write ``name`` as one file for each combination of ``keys``; returns the number of files."""
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    groups = sorted({tuple(r[k] for k in keys) for r in table.select(keys).to_pylist()}, reverse=bool(order))
+    for i, group in enumerate(groups):
+        mask = None
+        for key, value in zip(keys, group, strict=True):
+            hit = pc.equal(table[key], value)
+            mask = hit if mask is None else pc.and_(mask, hit)
+        path = os.path.join(dst_dir, f"{name}-{i}.parquet")
+        pq.write_table(table.filter(mask), path)
+        os.utime(path, (1_700_000_000 + 10 * i,) * 2)
+    return len(groups)
+
+
+@pytest.mark.parametrize("order", [None, "reverse"])
+def test_streams_lose_nothing_when_each_partition_is_a_file(spark, scratch, order):
+    src, data = data_dir("sf0.01"), os.path.join(scratch, "data")
+    os.makedirs(data)
+    assert cut_by(src, data, "msg_log", ["topic", "partition"], order) > 1
+    cut_by(src, data, "change_log", ["topic"], order)
+    got = streams.ingest_message_log(spark, data, os.path.join(scratch, "i"), 1)
+    assert same_rows(got, streams.ingest_message_log(spark, src))
+    assert same_rows(streams.change_counts_stream(spark, data, os.path.join(scratch, "c"), 1),
+                     streams.change_counts_stream(spark, src))
+    kept = streams.dedupe_message_retries_stream(spark, data, os.path.join(scratch, "d"), 1)
+    message = ["topic", "id", "text", "timestamp"]
+    every = got.select(*message).distinct()
+    assert every.exceptAll(kept.select(*message).distinct()).count() == 0
+
+
+def test_moderation_does_not_depend_on_files(spark, scratch):
+    src = data_dir("sf0.01")
+    want = moderation.moderate_chat_asof(spark, src)
+    bounds = seq_bounds(src)
+    whole = [-(2 ** 62), 2 ** 62]
+    for case, (chat, rules) in {"rules": ([0], range(PARTS)), "chat": (range(PARTS), [0])}.items():
+        data = os.path.join(scratch, case)
+        os.makedirs(data)
+        split_table(src, data, "chat_messages", "seq", chat, bounds if len(chat) > 1 else whole)
+        for name in ("block_events", "word_events"):
+            split_table(src, data, name, "seq", rules, bounds if len(rules) > 1 else whole)
+        assert same_rows(streams.moderate_chat_stream(spark, data, max_files=1), want)

@@ -61,7 +61,8 @@ def unwrap_changes(log: DataFrame) -> DataFrame:
 
 
 def topic_part(n: int) -> Column:
-    return F.element_at(F.split(F.col("topic"), r"\."), n)
+    """Dot-separated part ``n`` of the topic; null if it has fewer."""
+    return F.try_element_at(F.split(F.col("topic"), r"\."), F.lit(n))
 
 
 def table_name() -> Column:

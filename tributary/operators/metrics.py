@@ -153,7 +153,7 @@ def anomalies(samples: DataFrame, names: list[str], threshold: float = 6.0) -> D
     work per series is a partial aggregate, never the series' whole history
     in one task.
     """
-    s = samples.where(F.col("name").isin(names) & F.col("value").isNotNull()).withColumn("_sid", series_id())
+    s = samples.where(F.lower("name").isin(names) & F.col("value").isNotNull()).withColumn("_sid", series_id())
     med = s.groupBy("_sid").agg(F.percentile_approx("value", 0.5, 10000).alias("median"))
     dev = s.join(med, "_sid").withColumn("_absdev", F.abs(F.col("value") - F.col("median")))
     mad = dev.groupBy("_sid").agg(F.percentile_approx("_absdev", 0.5, 10000).alias("mad"))
@@ -193,13 +193,13 @@ def throughput(log: DataFrame, schema: str, tables: list[str]) -> DataFrame:
 
 
 def _timed(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind").isin(*ROW_KINDS) & F.col("lsn").isNotNull() &
+    return classified.where(F.col("kind").isin(*ROW_KINDS) &
                             F.col("source_ts_ms").isNotNull() & F.col("ts_ms").isNotNull())
 
 
 def change_lag(classified: DataFrame, now_ms: int) -> DataFrame:
     """Per topic: capture delay of the latest change (by lsn, then offset) and time since the last event."""
-    t = _timed(classified)
+    t = _timed(classified).where(F.col("lsn").isNotNull())
     per = t.groupBy("topic").agg(
         F.max_by(F.col("ts_ms") - F.col("source_ts_ms"), F.struct("lsn", "offset")).alias("ms_behind_source"),
         (F.lit(now_ms) - F.max("ts_ms")).alias("ms_since_last_event"))

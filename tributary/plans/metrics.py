@@ -20,26 +20,20 @@ SCHEMA, TABLES = "public", ["users", "orders"]
 # Dashboard panels: panel title -> metric names it plots.
 PANELS = {
     "connector and task counts": ["connect_worker_connector_count", "connect_worker_task_count"],
-    "connected and record errors": ["cdc_connected", "cdc_total_number_of_errors"],
-    "start-up successes and failures": ["connect_worker_connector_startup_success_total",
-                                        "connect_worker_connector_startup_failure_total",
-                                        "connect_worker_task_startup_success_total",
-                                        "connect_worker_task_startup_failure_total"],
+    "connected and record errors": ["cdc_connected", "task_record_errors_total"],
+    "start-up successes and failures": ["worker_startup_success_total", "worker_startup_failure_total"],
     "write and poll rate": ["source_task_poll_rate", "source_task_write_rate"],
-    "event totals": ["cdc_total_number_of_events_seen", "cdc_number_of_create_events_total",
-                     "cdc_number_of_update_events_total"],
+    "event totals": ["cdc_events_seen_total", "cdc_create_events_total"],
     "lag": ["cdc_ms_behind_source", "cdc_ms_since_last_event"],
-    "queue size": ["cdc_queue_remaining", "cdc_queue_total_capacity", "cdc_current_queue_size_in_bytes"],
-    "errors and filtered events": ["cdc_number_of_erroneous_events_total", "cdc_number_of_events_filtered_total",
-                                   "cdc_total_number_of_errors"],
-    "memory by area": ["jvm_memory_bytes_used"],
+    "queue size": ["cdc_queue_remaining", "cdc_queue_bytes"],
+    "errors and filtered events": ["cdc_errors_total", "cdc_filtered_total"],
+    "memory by area": ["jvm_memory_bytes_used", "jvm_memory_bytes_max"],
     "cpu and gc": ["jvm_cpu_usage", "jvm_gc_seconds_total"],
-    "rebalances": ["connect_worker_rebalance_total", "connect_worker_rebalancing",
-                   "connect_worker_completed_rebalances_total"],
+    "rebalances": ["worker_rebalancing"],
 }
 # Series whose unusual values deserve attention.
-WATCHED = ["cdc_ms_behind_source", "cdc_ms_since_last_event", "cdc_queue_remaining",
-           "cdc_total_number_of_errors", "cdc_number_of_erroneous_events_total"]
+WATCHED = ["cdc_ms_behind_source", "cdc_ms_since_last_event", "cdc_queue_remaining", "cdc_queue_bytes",
+           "cdc_errors_total", "task_record_errors_total"]
 
 
 def _samples(spark, d):
@@ -98,7 +92,8 @@ def connect_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each panel's metrics become 5-minute points (latest sample per step);
     the CPU panel shows usage in percent and counters are shown as rates.
     """
-    samples = _samples(spark, tables_dir)
+    # Some exporters spell names and labels in upper case.
+    samples = X.label_samples(_samples(spark, tables_dir), {})
     names = sorted({n for ns in PANELS.values() for n in ns})
     # One aggregation gives every series its points; a 30-row panel table then
     # places each series in the panels that show it.

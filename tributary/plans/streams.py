@@ -19,12 +19,14 @@ from tributary.streaming import moderation as SMod
 from tributary.streaming.common import read_batches, run_available, table_stream
 
 NOW = "2025-03-06T00:00:00.000000"
+# Files that one micro-batch reads at most.
+MAX_FILES = 16
 SCHEMA, TABLES = "public", ["users", "orders"]
 TOPICS = {"users": "shopdb.public.users", "orders": "shopdb.public.orders"}
 
 
 def moderate_chat_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         max_files: int | None = None, compact_every: int = 16) -> DataFrame:
+                         max_files: int = MAX_FILES, compact_every: int = 16) -> DataFrame:
     """Moderation while block and word rules stream in; rules apply from their first seq on.
 
     The rules learned so far are merged into a snapshot every ``compact_every`` batches.
@@ -37,21 +39,22 @@ def moderate_chat_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def moderation_audit_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int = MAX_FILES) -> DataFrame:
     """The audit lines the live moderation job writes: one per valid message, blocked or delivered.
 
     Rules apply from their first seq on, as in :func:`moderate_chat_stream`.
     """
     work = work_dir or new_run_dir(spark, "moderation_audit_stream")
-    writer, _, audit_dir = SMod.moderate_stream(table_stream(spark, tables_dir, "chat_messages", max_files),
+    writers, _, audit_dir = SMod.moderate_stream(table_stream(spark, tables_dir, "chat_messages", max_files),
                                                 table_stream(spark, tables_dir, "block_events", max_files),
                                                 table_stream(spark, tables_dir, "word_events", max_files), work)
-    run_available(writer)
+    for writer in writers:
+        run_available(writer)
     return read_batches(spark, audit_dir, "seq bigint, line string")
 
 
 def stream_block_filter(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int = MAX_FILES) -> DataFrame:
     """Messages not blocked as of their arrival, with block lists kept across batches."""
     work = work_dir or new_run_dir(spark, "stream_block_filter")
     return SMod.run_moderation(table_stream(spark, tables_dir, "chat_messages", max_files),
@@ -60,7 +63,7 @@ def stream_block_filter(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 
 def blocklist_table_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           max_files: int | None = None, compact_every: int = 16) -> DataFrame:
+                           max_files: int = MAX_FILES, compact_every: int = 16) -> DataFrame:
     """The per-user block-list table, updated from the block stream batch after batch."""
     work = work_dir or new_run_dir(spark, "blocklist_table_stream")
     writer, table = SMod.rule_table_stream(table_stream(spark, tables_dir, "block_events", max_files),
@@ -70,7 +73,7 @@ def blocklist_table_stream(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def banned_words_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None, compact_every: int = 16) -> DataFrame:
+                        max_files: int = MAX_FILES, compact_every: int = 16) -> DataFrame:
     """The banned-word dictionary, updated from the word stream batch after batch."""
     work = work_dir or new_run_dir(spark, "banned_words_stream")
     writer, table = SMod.rule_table_stream(table_stream(spark, tables_dir, "word_events", max_files),
@@ -80,7 +83,7 @@ def banned_words_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 
 def cdc_change_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int = MAX_FILES) -> DataFrame:
     """Classified changes of users and orders written exactly once to a table."""
     work = work_dir or new_run_dir(spark, "cdc_change_stream")
     writer, out_dir = SC.change_stream(table_stream(spark, tables_dir, "change_log", max_files),
@@ -90,7 +93,7 @@ def cdc_change_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 
 def cdc_incremental_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int = MAX_FILES) -> DataFrame:
     """Stored users table after merging every batch of change events (orders are merged alongside)."""
     work = work_dir or new_run_dir(spark, "cdc_incremental_merge")
     writer = SC.merge_stream(table_stream(spark, tables_dir, "change_log", max_files), TOPICS, work)
@@ -104,38 +107,37 @@ def merged_orders(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def change_counts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int = MAX_FILES) -> DataFrame:
     """Hourly change counts per table and kind, maintained from the change stream."""
     work = work_dir or new_run_dir(spark, "change_counts_stream")
     writer, table_dir = SC.window_count_stream(table_stream(spark, tables_dir, "change_log", max_files),
                                                SCHEMA, TABLES, work)
     run_available(writer)
-    return SMod.latest_version(spark, table_dir)
+    return SC.window_totals(spark, table_dir)
 
 
 def ingest_message_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int = MAX_FILES) -> DataFrame:
     """Consume the message log: valid and quarantined tables plus stored positions per batch."""
     work = work_dir or new_run_dir(spark, "ingest_message_log")
     writer, valid_dir, _, _ = SM.ingest(table_stream(spark, tables_dir, "msg_log", max_files), work, NOW)
     run_available(writer)
-    return read_batches(spark, valid_dir, "topic string, partition int, offset bigint, id bigint, "
-                        "text string, timestamp string, original_timestamp string, "
-                        "log_timestamp timestamp").select("topic", "partition", "offset", "id", "text",
-                                                          "timestamp")
+    return read_batches(spark, valid_dir, SM.VALID_SCHEMA).select("topic", "partition", "offset", "id", "text",
+                                                                  "timestamp")
 
 
 def dedupe_message_retries_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                  max_files: int | None = None) -> DataFrame:
+                                  max_files: int = MAX_FILES) -> DataFrame:
     """Valid messages with retries removed by a streaming de-duplication with bounded waiting."""
     work = work_dir or new_run_dir(spark, "dedupe_message_retries_stream")
     writer, out_dir = SM.dedupe_stream(table_stream(spark, tables_dir, "msg_log", max_files), work, NOW)
     run_available(writer)
-    return spark.read.parquet(out_dir)
+    return read_batches(spark, out_dir, SM.VALID_SCHEMA).select("topic", "partition", "offset", "id", "text",
+                                                                "timestamp")
 
 
 def message_batch_consumer(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int = 1) -> DataFrame:
     """Bounded batches of the log handed to a summarising handler; one row per batch and partition."""
     from tributary.operators.messages import batch_summary
     from tributary.streaming.common import write_batch

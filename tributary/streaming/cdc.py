@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tributary.operators import cdc as C
 from tributary.operators.evaluation import spread
-from tributary.streaming.common import version_path
+from tributary.operators.metrics import window_counts
+from tributary.streaming.common import read_batches, version_path, write_batch
 
 CHANGE_COLUMNS = ["topic", "partition", "offset", "op", "kind", "before", "after", "lsn", "ts_ms"]
 
@@ -131,33 +132,24 @@ def current_table(spark: SparkSession, state_dir: str, fields: list[str]) -> Dat
     return data.where(F.col("op") != "d").select("id", *fields)
 
 
-def window_count_stream(log: DataFrame, schema: str, tables: list[str], work_dir: str,
-                        lateness: str = "7 days"):
-    """Hourly counts per table and kind, kept as a table updated batch after batch.
+COUNT_SCHEMA = "table_name string, window_start timestamp, kind string, count bigint"
 
-    Update mode emits the new count of every window a batch touches; the
-    batch handler upserts them into a versioned result table.  The watermark
-    only bounds how long a window's state is kept.
+
+def window_count_stream(log: DataFrame, schema: str, tables: list[str], work_dir: str):
+    """Hourly counts per table and kind: each batch stores its own counts, and :func:`window_totals` adds them up.
+
+    No window closes to late records, so files may arrive in any order.
     """
-    spark = log.sparkSession
-    table_dir = f"{work_dir}/table"
-    ch = C.include_tables(C.classified(log), schema, tables).where(F.col("kind").isin(*C.ROW_KINDS))
-    counts = (ch.withWatermark("timestamp", lateness)
-              .groupBy(C.table_name().alias("table_name"), F.window("timestamp", "1 hour"), "kind")
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select("table_name", F.col("window.start").alias("window_start"), "kind", "count"))
+    counts_dir = f"{work_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = ["table_name", "window_start", "kind"]
-        if batch_id > 0:
-            prev = spark.read.schema("table_name string, window_start timestamp, kind string, count bigint") \
-                .parquet(version_path(table_dir, batch_id - 1))
-            merged = prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    return writer, table_dir
+        write_batch(window_counts(C.classified(batch), schema, tables), counts_dir, batch_id)
+
+    writer = log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return writer, counts_dir
+
 
+def window_totals(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Every window once, over all batches so far."""
+    return (read_batches(spark, counts_dir, COUNT_SCHEMA).groupBy("table_name", "window_start", "kind")
+            .agg(F.sum("count").alias("count")))

@@ -1,16 +1,14 @@
 """Streaming moderation with block and word rules that arrive as streams.
 
-Spark cannot anti-join two streams, so the three streams are merged into one
-tagged stream and each micro-batch is handled in ``foreachBatch``:
+Spark cannot anti-join two streams, so each rule stream keeps a table of the
+rules learned so far, and every batch of messages joins those tables:
 
-1. the batch's new rules are stored, keyed by batch id (idempotent on replay);
-2. all rules stored up to this batch are read back as pair and word tables;
-3. the batch's messages are moderated as of their ``seq``: a rule applies
-   only when its first ``seq`` is smaller than the message's.
+1. the rules available now are stored, by batch (idempotent on replay);
+2. the messages available now are moderated as of their ``seq``: a rule
+   applies only when its first ``seq`` is smaller than the message's.
 
-Because rules are compared by ``seq``, a message is judged exactly as the
-batch query judges it, however the input is cut into batches, provided the
-streams deliver in ``seq`` order.  Delivered messages are never recalled.
+Messages are read after the rules, so the way the input is cut into files
+and batches does not matter.  Delivered messages are never recalled.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tributary.functions.render import moderation_line
 from tributary.operators import moderation as M
-from tributary.operators.evaluation import spread
 from tributary.streaming.common import (AddOnlyTable, read_batch, read_batches, run_available,
                                         write_batch)
 
@@ -29,20 +26,6 @@ WORD_SCHEMA = "word string, first_seq bigint"
 DELIVERED_SCHEMA = "seq bigint, sender string, receiver string, text string"
 
 
-def tagged_union(chat: DataFrame, blocks: DataFrame | None = None,
-                 words: DataFrame | None = None) -> DataFrame:
-    """One stream of chat, block and word events with a ``kind`` tag."""
-    parts = [chat.select(F.lit("chat").alias("kind"), "seq", "sender", "receiver", "text")]
-    if blocks is not None:
-        parts.append(blocks.select(F.lit("block").alias("kind"), "seq", "user", "blocked_user"))
-    if words is not None:
-        parts.append(words.select(F.lit("word").alias("kind"), "seq", "word"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
 def _first_seen(keys: list[str]):
     return lambda rows: rows.groupBy(*keys).agg(F.min("first_seq").alias("first_seq"))
 
@@ -60,43 +43,46 @@ class RuleStore:
                                    _first_seen(["user", "blocked_user"]), compact_every)
         self.words = AddOnlyTable(spark, f"{folder}/words", WORD_SCHEMA, _first_seen(["word"]), compact_every)
 
-    def add(self, batch: DataFrame, batch_id: int, with_words: bool) -> None:
-        blocks = batch.where(F.col("kind") == "block").select("seq", "user", "blocked_user")
-        self.blocks.add(M.block_pairs(blocks), batch_id)
-        if with_words:
-            words = batch.where(F.col("kind") == "word").select("seq", "word")
-            dictionary = (words.where(F.length("word") >= 1).groupBy("word")
-                          .agg(F.min("seq").alias("first_seq")))
-            self.words.add(dictionary, batch_id)
+    def add_blocks(self, batch: DataFrame, batch_id: int) -> None:
+        self.blocks.add(M.block_pairs(batch.select("seq", "user", "blocked_user")), batch_id)
+
+    def add_words(self, batch: DataFrame, batch_id: int) -> None:
+        self.words.add(batch.where(F.length("word") >= 1).groupBy("word").agg(F.min("seq").alias("first_seq")), batch_id)
 
-    def block_rules(self, upto: int) -> DataFrame:
+    def block_rules(self) -> DataFrame:
         """Rule rows shaped like block events (user, blocked_user, seq) for the join."""
-        return self.blocks.current(upto).withColumnRenamed("first_seq", "seq")
+        return self.blocks.current().withColumnRenamed("first_seq", "seq")
 
-    def word_rules(self, upto: int) -> DataFrame:
-        return self.words.current(upto).withColumnRenamed("first_seq", "seq")
+    def word_rules(self) -> DataFrame:
+        return self.words.current().withColumnRenamed("first_seq", "seq")
 
 
 def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_dir: str,
                     with_words: bool = True, validate: bool = True, compact_every: int = 16):
-    """Start moderation over three streams; returns (query, output folder, audit folder).
+    """Moderation over three streams: (writers to run in this order, output folder, audit folder).
 
+    The rule streams come first and the messages last.
     ``with_words=False, validate=False`` is the plain block filter.
     """
     spark = chat.sparkSession
     rules = RuleStore(spark, f"{work_dir}/rules", compact_every)
     out_dir, audit_dir = f"{work_dir}/delivered", f"{work_dir}/audit"
-    events = tagged_union(chat, blocks, words if with_words else None)
+    writers = []
+    for name, events, table, add in (("blocks", blocks, rules.blocks, rules.add_blocks),
+                                     ("words", words, rules.words, rules.add_words)):
+        if events is not None:
+            table.prepare()
+            writers.append(events.writeStream.foreachBatch(add)
+                           .option("checkpointLocation", f"{work_dir}/checkpoint-{name}"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        rules.add(batch, batch_id, with_words)
-        msgs = batch.where(F.col("kind") == "chat").select("seq", "sender", "receiver", "text")
+        batch = batch.persist()
+        msgs = batch.select("seq", "sender", "receiver", "text")
         valid = M.valid_messages(msgs) if validate else msgs
-        block_rules = rules.block_rules(batch_id)
+        block_rules = rules.block_rules()
         kept = M.drop_blocked(valid, block_rules, asof=True)
         if with_words:
-            dictionary = M.banned_dictionary(rules.word_rules(batch_id))
+            dictionary = M.banned_dictionary(rules.word_rules())
             kept = M.censor(kept, dictionary, asof=True)
         write_batch(kept.select("seq", "sender", "receiver", "text"), out_dir, batch_id)
         # The audit reads the delivered rows back instead of masking them again.
@@ -110,15 +96,16 @@ def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_d
         write_batch(audit, audit_dir, batch_id)
         batch.unpersist()
 
-    writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
-    return writer, out_dir, audit_dir
+    writers.append(chat.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint"))
+    return writers, out_dir, audit_dir
 
 
 def run_moderation(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_dir: str,
                    with_words: bool = True, validate: bool = True, compact_every: int = 16) -> DataFrame:
     """Run until the available input is consumed and return the delivered messages so far."""
-    writer, out_dir, _ = moderate_stream(chat, blocks, words, work_dir, with_words, validate, compact_every)
-    run_available(writer)
+    writers, out_dir, _ = moderate_stream(chat, blocks, words, work_dir, with_words, validate, compact_every)
+    for writer in writers:
+        run_available(writer)
     return read_batches(chat.sparkSession, out_dir, DELIVERED_SCHEMA)
 
 
@@ -162,10 +149,3 @@ def rule_table_stream(events: DataFrame, work_dir: str, kind: str, compact_every
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
     return writer, table
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest table version below ``table_dir`` (versions are ``v=<batch id>`` folders)."""
-    versions = spark.read.parquet(table_dir)
-    newest = versions.agg(F.max("v")).scalar()
-    return versions.where(F.col("v") == newest).drop("v")
