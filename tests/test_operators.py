@@ -1,6 +1,6 @@
 """Edge cases of the operators on small rows built by the tests.
 
-The rows built here (chat texts, user names, messages) are made up for the tests.
+The rows were written for these tests.
 """
 
 import datetime as dt
@@ -30,13 +30,13 @@ def masked(spark, text, words, inline=True):
 
 
 CENSOR_CASES = [
-    ("Идиот идиоты", ["идиот"], "Идиот *****ы"),
+    ("Сорняк сорняки", ["сорняк"], "Сорняк ******и"),
     ("abc", ["ab", "bc"], "**c"),
     ("abcd", ["ab", "abc"], "***d"),
     ("aaa", ["aa"], "**a"),
     ("a.c abc", ["a.c"], "*** abc"),
     ("x😀y", ["😀"], "x*y"),
-    ("Ты идиот!", ["идиот", "дурак"], "Ты *****!"),
+    ("в саду крапива, кот", ["крапива", "полынь"], "в саду *******, кот"),
     ("hello", [], "hello"),
     ("hello", ["", None], "hello"),
 ]

@@ -1,6 +1,6 @@
-"""End-to-end scenarios: a moderated chat, a captured shop database and a numbered message log.
+"""End-to-end scenarios: a moderated chat, a captured library database and a log of sensor notes.
 
-All rows here are made up for the tests (chat requests, users, orders and messages).
+All rows were written for these tests.
 """
 
 import json
@@ -12,81 +12,75 @@ from tributary.operators import cdc as C
 from tributary.operators import messages as Msg
 from tributary.operators import moderation as M
 
-NOW = "2024-01-01T00:00:00.000000"
+NOW = "2024-06-01T00:00:00.000000"
 
 
 def test_moderation_scenario(spark):
-    # Two banned words and one block arrive first, then three send requests.
-    words = spark.createDataFrame([(1, "идиот"), (2, "дурак")], "seq long, word string")
-    blocks = spark.createDataFrame([(3, "alice", "bob")], "seq long, user string, blocked_user string")
+    """A late rule spares what came before it, unless all rules apply at once."""
+    words = spark.createDataFrame([(4, "spoiler"), (40, "leek")], "seq long, word string")
+    blocks = spark.createDataFrame([(5, "nadia", "olaf"), (41, "petra", "quinn")],
+                                   "seq long, user string, blocked_user string")
     chat = spark.createDataFrame([
-        (10, "user123", "user456", "Привет, как дела?"),
-        (11, "bob", "alice", "Привет, Alice!"),
-        (12, "jack", "alice", "Ты идиот!"),
+        (20, "olaf", "nadia", "are you coming to the harvest fair?"),
+        (21, "petra", "nadia", "no SPOILER please, only leek soup"),
+        (22, "quinn", "petra", "bring the ladder"),
+        (23, "olaf", "petra", " "),
     ], "seq long, sender string, receiver string, text string")
-    for asof in (False, True):
-        got = {r["seq"]: r["text"] for r in M.moderate(chat, blocks, words, asof=asof).collect()}
-        assert got == {10: "Привет, как дела?", 12: "Ты *****!"}
-
-
-USERS = [(1, "John Doe", "john@example.com"), (2, "Jane Smith", "jane@example.com"),
-         (3, "Alice Johnson", "alice@example.com"), (4, "Bob Brown", "bob@example.com")]
-ORDERS = [(1, 1, "Product A", 2), (2, 1, "Product B", 1), (3, 2, "Product C", 5), (4, 3, "Product D", 3),
-          (5, 4, "Product E", 4)]
-T0_US = 1_704_067_200_000_000
-
-
-def envelope(table, row, lsn):
-    after = dict(row, **({"created_at": T0_US} if table == "users" else {"order_date": T0_US}))
-    return json.dumps({"schema": {"type": "struct"},
-                       "payload": {"op": "c", "before": None, "after": after,
-                                   "source": {"schema": "public", "table": table, "lsn": lsn,
-                                              "ts_ms": T0_US // 1000},
-                                   "ts_ms": T0_US // 1000 + 120}})
-
-
-def test_cdc_scenario(spark):
-    records, lsn = [], 0
-    for i, (uid, name, email) in enumerate(USERS):
-        lsn += 1
-        records.append(("pg-server.public.users", 0, i, envelope("users", {"id": uid, "name": name,
-                                                                           "email": email}, lsn)))
-    for i, (oid, uid, product, qty) in enumerate(ORDERS):
-        lsn += 1
-        records.append(("pg-server.public.orders", 0, i, envelope("orders", {
-            "id": oid, "user_id": uid, "product_name": product, "quantity": qty}, lsn)))
-    log = spark.createDataFrame(records, "topic string, partition int, offset long, v string").select(
-        "topic", "partition", "offset", F.lit(None).cast("binary").alias("key"),
+    live = {r["seq"]: r["text"] for r in M.moderate(chat, blocks, words, asof=True).collect()}
+    assert live[21] == "no ******* please, only leek soup" and live[22] == "bring the ladder" and 20 not in live
+    whole = {r["seq"]: r["text"] for r in M.moderate(chat, blocks, words, asof=False).collect()}
+    assert whole[21] == "no ******* please, only **** soup" and not {20, 22} & whole.keys()
+
+
+def test_capture_scenario(spark):
+    """A borrower moves, a loan is returned and another one loses its borrower."""
+    def change(table, op, lsn, before, after):
+        payload = {"op": op, "before": before, "after": after, "ts_ms": 1_717_200_000_500 + lsn,
+                   "source": {"schema": "branch", "table": table, "lsn": lsn, "ts_ms": 1_717_200_000_000 + lsn}}
+        return f"lib.branch.{table}", lsn, json.dumps({"payload": payload})
+
+    def reader(key, mail):
+        return {"id": key, "name": f"reader {key}", "email": mail, "created_at": 1_717_000_000_000_000}
+
+    def loan(key, by, title):
+        return {"id": key, "user_id": by, "product_name": title, "quantity": 1, "order_date": 1_717_100_000_000_000}
+
+    rows = [change("users", "r", 1, None, reader(70, "seventy@library.test")),
+            change("users", "c", 2, None, reader(71, "old@library.test")),
+            change("orders", "c", 3, None, loan(900, 70, "Atlas of Moss")),
+            change("orders", "c", 4, None, loan(901, 71, "Tide Tables")),
+            change("users", "u", 5, None, reader(71, "new@library.test")),
+            change("orders", "d", 6, loan(901, 71, "Tide Tables"), None),
+            change("users", "d", 7, {"id": 70}, None)]
+    log = spark.createDataFrame(rows, "topic string, offset long, v string").select(
+        "topic", F.lit(0).alias("partition"), "offset", F.lit(None).cast("binary").alias("key"),
         F.encode("v", "UTF-8").alias("value"), F.current_timestamp().alias("timestamp"))
-    ch = C.include_tables(C.classified(log), "public", ["users", "orders"])
-    assert {r["kind"] for r in ch.select("kind").collect()} == {"CREATE"}
-    users = C.apply_changes(C.typed_changes(ch.where(F.col("topic").endswith(".users")), C.USERS),
-                            list(C.USERS))
-    orders = C.apply_changes(C.typed_changes(ch.where(F.col("topic").endswith(".orders")), C.ORDERS),
-                             list(C.ORDERS))
-    assert sorted((r["id"], r["name"], r["email"]) for r in users.collect()) == USERS
-    assert sorted((r["id"], r["user_id"], r["product_name"], r["quantity"]) for r in orders.collect()) == ORDERS
-    assert C.find_orphans(orders, users, "user_id", "id").count() == 0
-    lines = ch.select("topic", "offset", change_entry(
-        F.col("topic"), F.col("partition"), F.col("offset"), F.col("op"), F.col("kind"),
-        F.col("shown_before"), F.col("shown_after"), F.col("raw")).alias("entry")).collect()
-    for r in lines:
-        head, body = r["entry"].split("\n")[:2]
-        assert head == f"[{r['topic']}] partition=0 offset={r['offset']} op=c"
-        assert body.startswith("  CREATE: {")
+    changes = C.include_tables(C.classified(log), "branch", ["users", "orders"])
+    users, orders = (C.apply_changes(C.typed_changes(changes.where(F.col("topic").endswith(t)), fields), list(fields))
+                     for t, fields in ((".users", C.USERS), (".orders", C.ORDERS)))
+    assert [(r["id"], r["email"]) for r in users.collect()] == [(71, "new@library.test")]
+    assert [(r["id"], r["product_name"]) for r in orders.collect()] == [(900, "Atlas of Moss")]
+    assert [r["id"] for r in C.find_orphans(orders, users, "user_id", "id").collect()] == [900]
+    entries = changes.select("op", change_entry(*[F.col(c) for c in (
+        "topic", "partition", "offset", "op", "kind", "shown_before", "shown_after", "raw")]).alias("entry")).collect()
+    for r in entries:
+        assert f"op={r['op']}" in r["entry"].split("\n")[0]
+
+
+def test_topic_without_dots_is_no_table(spark):
+    log = spark.createDataFrame([("plain", "x"), ("a.branch.users", "x")], "topic string, v string")
+    assert [r["topic"] for r in C.include_tables(log, "branch", ["users"]).collect()] == ["a.branch.users"]
 
 
 def test_message_log_scenario(spark):
-    # Numbered greetings, about two seconds apart, unkeyed, over three partitions.
-    rows = [(n, f"Hello Kafka {n}", f"2024-01-01T00:00:{2 * n:02d}.000000") for n in range(6)]
-    msgs = spark.createDataFrame(rows, "id long, text string, timestamp string")
-    enc = Msg.encode_messages(msgs)
-    log = enc.select(F.lit("my-topic").alias("topic"), (F.col("id") % 3).cast("int").alias("partition"),
-                     (F.col("id") / 3).cast("long").alias("offset"), F.lit(None).cast("binary").alias("key"),
-                     F.encode("json", "UTF-8").alias("value"), F.current_timestamp().alias("timestamp"))
+    """Sensor notes written as JSON and read back say the same."""
+    rows = [(31 * n, f"buoy {n}: swell {n / 4} m", f"2024-05-{10 + n}T06:30:00.250000") for n in range(1, 8)]
+    encoded = Msg.encode_messages(spark.createDataFrame(rows, "id long, text string, timestamp string"))
+    log = encoded.select(F.lit("buoys").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                         F.lit(None).cast("binary").alias("key"), F.encode("json", "UTF-8").alias("value"),
+                         F.current_timestamp().alias("timestamp"))
     decoded = Msg.decode_messages(log, NOW)
-    assert decoded.where(F.col("error").isNotNull()).count() == 0
     assert sorted((r["id"], r["text"], r["timestamp"]) for r in decoded.collect()) == rows
-    lines = sorted(r["line"] for r in decoded.select(
-        message_line(F.col("id"), F.col("text"), F.col("timestamp")).alias("line")).collect())
-    assert lines[0] == "Message(id=0, text='Hello Kafka 0', timestamp=2024-01-01T00:00:00.000000)"
+    lines = [r["line"] for r in decoded.orderBy("id").select(
+        message_line(F.col("id"), F.col("text"), F.col("timestamp")).alias("line")).collect()]
+    assert lines[1] == "Message(id=62, text='buoy 2: swell 0.5 m', timestamp=2024-05-12T06:30:00.250000)"
