@@ -22,7 +22,7 @@ def test_moderation_scenario(spark):
                                    "seq long, user string, blocked_user string")
     chat = spark.createDataFrame([
         (20, "olaf", "nadia", "are you coming to the harvest fair?"),
-        (21, "petra", "nadia", "no SPOILER please, only leek soup"),
+        (21, "petra", "nadia", "no spoiler please, only leek soup"),
         (22, "quinn", "petra", "bring the ladder"),
         (23, "olaf", "petra", " "),
     ], "seq long, sender string, receiver string, text string")
