@@ -39,6 +39,16 @@ def read_kafka(spark: SparkSession, servers: str, topics: list[str], starting: s
             .load().select(*LOG_COLUMNS))
 
 
+def kafka_sink(records: DataFrame, servers: str, checkpoint: str | None = None):
+    """A writer that sends records to the Kafka topics they name (needs the Kafka connector on the class path).
+
+    ``save()`` sends a batch.  A stream needs ``checkpoint`` and is sent by ``start()``.  Kafka assigns the offsets.
+    """
+    sent = records.select(*[c for c in ("topic", "partition", "key", "value") if c in records.columns])
+    writer = sent.writeStream.option("checkpointLocation", checkpoint) if records.isStreaming else sent.write
+    return writer.format("kafka").option("kafka.bootstrap.servers", servers)
+
+
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append records to a log folder partitioned by topic (a stand-in for a broker topic)."""
     records.select(*[c for c in LOG_COLUMNS if c in records.columns]) \
@@ -57,13 +67,14 @@ def write_log_stream(entries: DataFrame, path: str, checkpoint: str, line_col: s
 
 
 def publish(rows: DataFrame, topic: str, fields: list[str], partitions: int, order_by: list[str],
-            key: str | None = None) -> DataFrame:
+            key: str | None = None, existing: DataFrame | None = None) -> DataFrame:
     """Rows as records of ``topic``: UTF-8 JSON of ``fields`` (nulls kept) as the value.
 
     With ``key``, that column (as UTF-8; an empty key becomes null) keys the
     record and equal keys share a partition; rows without a key spread over
-    the partitions by hash.  Offsets are dense from 0 per partition in
-    ``order_by`` order, which must order the rows totally.
+    the partitions by hash.  Offsets are dense per partition in ``order_by``
+    order, which must order the rows totally.  They start at 0, or after the
+    last record that the log ``existing`` has in the topic's partition.
     """
     from tributary.operators.offsets import dense_offsets
     value = F.encode(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), "UTF-8")
@@ -79,6 +90,12 @@ def publish(rows: DataFrame, topic: str, fields: list[str], partitions: int, ord
     placed = rows.select(*order_by, key_bytes.alias("_key"), value.alias("_value"),
                          part.cast("int").alias("_partition"))
     numbered = dense_offsets(placed, "_partition", order_by, out_col="_offset")
+    if existing is not None:
+        # One row for each partition of the topic.
+        ends = F.broadcast(end_offsets(existing.where(F.col("topic") == topic))
+                           .select(F.col("partition").alias("_partition"), F.col("end_offset").alias("_end")))
+        numbered = (numbered.join(ends, "_partition", "left")
+                    .withColumn("_offset", F.col("_offset") + F.coalesce(F.col("_end"), F.lit(0))))
     return numbered.select(F.lit(topic).alias("topic"), F.col("_partition").alias("partition"),
                            F.col("_offset").alias("offset"), F.col("_key").alias("key"),
                            F.col("_value").alias("value"), F.current_timestamp().alias("timestamp"))
@@ -102,10 +119,10 @@ def read_after(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after each partition's committed ``next_offset`` (0 when none).
 
     ``positions`` has one row per committed (topic, partition); it grows
-    with partitions, not records, so it is a broadcast candidate that
-    adaptive execution chooses by size.
+    with partitions, not records, so it goes to every task and the log is
+    not shuffled.
     """
-    pos = positions.select("topic", "partition", "next_offset")
+    pos = F.broadcast(positions.select("topic", "partition", "next_offset"))
     joined = log.join(pos, ["topic", "partition"], "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).drop("next_offset")
 
