@@ -51,8 +51,9 @@ def label_samples(samples: DataFrame, static: dict[str, str]) -> DataFrame:
 
 
 def _in_range(start: str, end: str) -> Column:
-    return (F.unix_micros(F.col("ts")) >= F.lit(utc_micros(start))) & \
-           (F.unix_micros(F.col("ts")) < F.lit(utc_micros(end)))
+    # Compared with constants of its own type, the column's range reaches the scan.
+    first, after = (F.timestamp_micros(F.lit(utc_micros(t))) for t in (start, end))
+    return (F.col("ts") >= first) & (F.col("ts") < after)
 
 
 def _latest(series_cols: list[str]) -> list[Column]:
