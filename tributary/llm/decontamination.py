@@ -17,6 +17,7 @@ WINDOW = 5  # words of a template window
 MIN_LITERALS = 2  # words in a window that are not placeholders; fewer say nothing about the question
 MIN_SIMILARITY = 0.8
 MIN_CONSISTENCY = 0.8
+NEAR = 4  # words by which places of one occurrence may differ when it is looked at closely
 UNITS = frozenset("""
     mm cm dm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
     mg g kg t lb lbs oz gram grams kilogram kilograms ton tons tonne tonnes pound pounds ounce ounces
@@ -127,6 +128,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     again with other numbers replaces each of them alike.  ``changed_slots`` counts the replaced ones.
     Pairs below either bound are left out.
 
+    A document may hold an item several times with other values each time, so the bounds are tested for each
+    place where the item would begin, in overlapping ranges of places as replaced names differ in length, and
+    for the whole document.  The row describes the best of them.
+
     Null and empty texts match nothing, nor do items without a telling window.  Repeated rows give one
     row for each pair, and rows without an id are left out.
     """
@@ -134,18 +139,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     found = find_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, window_filter(items))
     pairs = F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("held"))
     span = F.sequence(F.col("at"), F.least(F.col("at") + WINDOW, F.col("words")) - 1)
+    begin, words = F.col("d.start") - F.col("i.start"), F.col("i.words")
+    places = [F.lit(0), *(F.floor((begin + shift) / width) for width in (words, F.lit(NEAR)) for shift in (F.lit(0), width / 2))]
+    occurrences = F.array(*(F.struct(F.lit(n).alias("range"), place.cast("long").alias("place")) for n, place in enumerate(places)))
     matched = (found.alias("d").join(items.alias("i"), "window")
                .select(F.col("d.id").alias(id_column), F.col("i.id").alias(item_id), F.col("i.start").alias("at"),
-                       F.col("i.words").alias("words"), pairs.alias("pairs"))
-               .groupBy(id_column, item_id)
+                       words.alias("words"), pairs.alias("pairs"), F.explode(occurrences).alias("occurrence"))
+               .groupBy(id_column, item_id, "occurrence")
                .agg(F.max("words").alias("words"), F.collect_set(span).alias("spans"), F.collect_set("pairs").alias("pairs")))
     slots = F.array_distinct(F.flatten("pairs"))
-    return (matched.withColumn("slots", slots).select(
+    scored = matched.withColumn("slots", slots).select(
         id_column, item_id, (F.size(F.array_distinct(F.flatten("spans"))) / F.col("words")).alias("similarity"),
         F.when(F.size("slots") == 0, 1.0).otherwise(
             F.size(F.array_distinct("slots.asked")) / F.size("slots")).alias("consistency"),
         F.size(F.filter("slots", lambda s: s["asked"] != s["held"])).alias("changed_slots"))
-        .where((F.col("similarity") >= min_similarity) & (F.col("consistency") >= min_consistency)))
+    best = F.max(F.struct("similarity", "consistency", (-F.col("changed_slots")).alias("kept"))).alias("best")
+    return (scored.where((F.col("similarity") >= min_similarity) & (F.col("consistency") >= min_consistency))
+            .groupBy(id_column, item_id).agg(best)
+            .select(id_column, item_id, "best.similarity", "best.consistency", (-F.col("best.kept")).alias("changed_slots")))
 
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
