@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,10 @@ from tributary.llm.batches import map_columns
 from tributary.sources.tables import read_table
 
 WINDOW = 5  # words of a template window
-MIN_LITERALS = 2  # words in a window that are not placeholders; fewer say nothing about the question
+MIN_LITERALS = 2  # words in a window that are not placeholders; with fewer, only equal values tell the question
+NEAR = 4  # words by which places of one occurrence may differ when it is looked at closely
 MIN_SIMILARITY = 0.8
 MIN_CONSISTENCY = 0.8
-NEAR = 4  # words by which places of one occurrence may differ when it is looked at closely
 UNITS = frozenset("""
     mm cm dm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
     mg g kg t lb lbs oz gram grams kilogram kilograms ton tons tonne tonnes pound pounds ounce ounces
@@ -26,9 +27,11 @@ UNITS = frozenset("""
     percent pct dollar dollars cent cents euro euros usd eur gbp kmh mph kwh w kw mw v a hz khz mhz ghz
     degree degrees celsius fahrenheit""".split())
 TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?\n]")
+STOPS = frozenset(".!?\n")
 LITERAL, CAPITAL, NUMBER, UNIT, STOP = range(5)
 # The placeholders' own hashes, by type.
 SLOTS = {CAPITAL: 0x9AE16A3B2F90404F, NUMBER: 0xC949C7DEDF2B5C6D, UNIT: 0xB492B66FBE98F273}
+MIX = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 24
 MAX_CACHED_TOKENS = 400_000
 
@@ -42,40 +45,61 @@ class Tokens(dict):
     def __missing__(self, token: str) -> int:
         self[token] = number = len(self)
         lower = token.lower()
-        self.kinds.append(STOP if token in ".!?\n" else NUMBER if token[0].isdigit() else UNIT if lower in UNITS
+        self.kinds.append(STOP if token in STOPS else NUMBER if token[0].isdigit() else UNIT if lower in UNITS
                           else CAPITAL if token[0].isupper() and not token.isupper() else LITERAL)
         self.hashes.append(xxh64_intdigest(lower.encode("utf-8", "surrogatepass")))
         return number
 
 
-def template_windows(tokens: list[str], kind: np.ndarray,
-                     hashes: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a text, which of them are slots, and the hash and start of each telling window.
+class Windows(NamedTuple):
+    hashes: np.ndarray
+    starts: np.ndarray
+    slots: list[np.ndarray]  # for each place in a window, whether its word is a slot
+
+
+def template_windows(kind: np.ndarray, hashes: np.ndarray, lengths: list[int] | None) -> list[Windows]:
+    """The windows of a text, for each of ``lengths``; without them, a text shorter than a window is one window.
 
     A number is a slot, a unit is one right after a number, and a capitalised word is a name, hence a
-    slot, unless it opens a sentence.  A text shorter than a window is one window.
+    slot, unless it opens a sentence.  Windows with too few other words are hashed with their own values
+    and have no slots.  A window shorter than usual stands for a whole question, so its first word opens a sentence.
     """
     before = np.append(STOP, kind[:-1])[:len(kind)]
     slot = (kind == NUMBER) | ((kind == UNIT) & (before == NUMBER)) | ((kind == CAPITAL) & (before != STOP))
+    templates = hashes.copy()
     for which, value in SLOTS.items():
-        hashes[slot & (kind == which)] = value
+        templates[slot & (kind == which)] = value
     words = kind != STOP
-    slot, hashes = slot[words], hashes[words]
-    length = min(WINDOW, len(hashes))
-    count = len(hashes) - length + 1 if length else 0
-    windows, literals = np.zeros(count, np.uint64), np.zeros(count, np.int64)
-    for i in range(length):
-        windows = windows * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + count]
-        literals += ~slot[i:i + count]
-    windows ^= windows >> np.uint64(29)
-    start = np.flatnonzero(literals >= min(MIN_LITERALS, length))
-    return [t for t, w in zip(tokens, words.tolist(), strict=True) if w], slot, windows[start], start
-
-
-def find_windows(df: DataFrame, id_column: str, text_column: str, wanted: bytes | None = None) -> DataFrame:
+    slot, number, values, templates = slot[words], (kind == NUMBER)[words], hashes[words], templates[words]
+    found = []
+    for length in lengths or [min(WINDOW, len(values))]:
+        count = len(values) - length + 1
+        if not length or count < 1:
+            continue
+        slots = [slot[i:i + count] for i in range(length)]
+        parts = [templates[i:i + count] for i in range(length)]
+        if length < WINDOW:
+            slots[0], parts[0] = number[:count], np.where(number, templates, values)[:count]
+        windows, literals = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+        for is_slot, part in zip(slots, parts, strict=True):
+            windows = windows * MIX + part
+            literals += ~is_slot
+        few = np.flatnonzero(literals < min(MIN_LITERALS, length))
+        if len(few):
+            exact = np.ones(len(few), np.uint64)
+            for i in range(length):
+                exact = exact * MIX + values[few + i]
+            windows[few] = exact
+            slots = [is_slot & (literals >= min(MIN_LITERALS, length)) for is_slot in slots]
+        found.append(Windows(windows ^ windows >> np.uint64(29), np.arange(count), slots))
+    return found
+
+
+def find_windows(df: DataFrame, id_column: str, text_column: str, wanted: bytes | None = None,
+                 lengths: list[int] | None = None) -> DataFrame:
     """Template windows of every text: id, hash, start, words of the whole text, and slot values in order.
 
-    ``wanted`` is a bitmap over the leading bits of a hash; windows whose bit is not set are left out.
+    ``lengths`` are those of the windows.  ``wanted`` is a bitmap over the leading bits of a hash; windows whose bit is not set are left out.
     """
     def make() -> Callable[..., list]:
         known = Tokens()
@@ -90,14 +114,16 @@ def find_windows(df: DataFrame, id_column: str, text_column: str, wanted: bytes
             numbers = [np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens)) for tokens in split]
             kinds, hashes = np.array(known.kinds, np.int8), np.array(known.hashes, np.uint64)
             for key, tokens, number in zip(ids.to_pylist(), split, numbers, strict=True):
-                words, slot, windows, starts = template_windows(tokens, kinds[number], hashes[number])
-                if bits is not None:
-                    hit = bits[(windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                    windows, starts = windows[hit], starts[hit]
-                for window, start in zip(windows.view(np.int64).tolist(), starts.tolist(), strict=True):
-                    values = [words[i].lower() for i in range(start, min(start + WINDOW, len(words))) if slot[i]]
-                    for column, value in zip(out, (key, window, start, len(words), values), strict=True):
-                        column.append(value)
+                words = None
+                for windows, starts, slots in template_windows(kinds[number], hashes[number], lengths):
+                    if bits is not None:
+                        starts = starts[bits[(windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
+                    if len(starts) and words is None:
+                        words = [t for t in tokens if t not in STOPS]
+                    for window, start in zip(windows[starts].view(np.int64).tolist(), starts.tolist(), strict=True):
+                        values = [words[start + i].lower() for i, is_slot in enumerate(slots) if is_slot[start]]
+                        for column, value in zip(out, (key, window, start, len(words), values), strict=True):
+                            column.append(value)
             return out
 
         return apply
@@ -130,13 +156,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
 
     A document may hold an item several times with other values each time, so the bounds are tested for each
     place where the item would begin, in overlapping ranges of places as replaced names differ in length, and
-    for the whole document.  The row describes the best of them.
+    for the whole document.  The row describes the best of them.  An item shorter than a window is found
+    wherever its few words stand.
 
-    Null and empty texts match nothing, nor do items without a telling window.  Repeated rows give one
+    Null and empty texts match nothing.  Repeated rows give one
     row for each pair, and rows without an id are left out.
     """
     items = find_windows(benchmark.where(F.col(item_id).isNotNull()), item_id, item_text).distinct()
-    found = find_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, window_filter(items))
+    short = [r.words for r in items.where(F.col("words") < WINDOW).select("words").distinct().collect()]
+    found = find_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, window_filter(items), [WINDOW, *short])
     pairs = F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("held"))
     span = F.sequence(F.col("at"), F.least(F.col("at") + WINDOW, F.col("words")) - 1)
     begin, words = F.col("d.start") - F.col("i.start"), F.col("i.words")
