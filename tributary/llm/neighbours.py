@@ -16,6 +16,7 @@ NEIGHBOURS = 20
 SAMPLE = 20_000  # vectors on which lists and probes are fitted
 MAX_LISTS = 1024
 BLOCK_ROWS = 4096  # a longer list is dealt out over blocks of about so many vectors
+QUERY_ROWS = 32_768  # more queries are dealt out over parts of about so many, each of which reads the blocks
 FIRST_DIMENSIONS = 16
 # Standard errors by which a partial distance may mislead before its candidate is given up.
 CONFIDENCE = 2.1
@@ -125,6 +126,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, id_
 
     Lists are fitted on a bounded sample, but every vector lies in one.  A list longer than
     ``BLOCK_ROWS`` is dealt out over several blocks, so equal or crowded vectors do not meet in one task.
+    Queries are dealt out in the same way, so a task holds a bounded number of either.
     """
     spark = vectors.sparkSession
 
@@ -158,18 +160,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, id_
 
     placed = reliable(rows.mapInPandas(listed(1, False), "id long, vector array<double>, list int"))
     blocks = reliable(placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
+    parts = max(1, -(-asked.count() // QUERY_ROWS))
     dealt = (placed.join(F.broadcast(blocks), "list")  # a row for each list, so never more than MAX_LISTS
-             .selectExpr("id", "vector", "list", "cast(pmod(xxhash64(id), blocks) as int) as block"))
+             .selectExpr("id", "vector", "list", "cast(pmod(xxhash64(id), blocks) as int) as block",
+                         f"explode(sequence(0, {parts - 1})) as part"))
     probed = (asked.mapInPandas(listed(index.probes, True), "id long, vector array<double>, list int")
-              .join(F.broadcast(blocks.toDF("list", "parts")), "list")
-              .selectExpr("id", "vector", "list", "explode(sequence(0, parts - 1)) as block"))
+              .join(F.broadcast(blocks), "list")
+              .selectExpr("id", "vector", "list", "explode(sequence(0, blocks - 1)) as block",
+                          f"cast(pmod(xxhash64(id, 'part'), {parts}) as int) as part"))
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_in_block(index, queries, rows, count)
 
-    found = (probed.groupBy("list", "block").cogroup(dealt.groupBy("list", "block"))
+    found = (probed.groupBy("list", "block", "part").cogroup(dealt.groupBy("list", "block", "part"))
              .applyInPandas(search, result))
     nearer = F.struct((-F.col("score")).alias("far"), "vec_id")
     return (found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(nearer)), 1, count).alias("best"))
