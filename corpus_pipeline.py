@@ -9,23 +9,29 @@ from tributary.llm import decontamination, language_id, secrets, sentencepiece,
 from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
 
+ROW = "row_id"  # tells rows apart that repeat a doc_id or have none; set by the first stage, gone after the last
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language is found: those without text or without a letter."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    found = language_id.identify(docs.withColumn(ROW, F.monotonically_increasing_id()), language_id.train(docs))
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns, ROW)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; documents without an id stay."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, with the smallest id if any has one."""
+    groups = simhash.near_duplicates(docs, id_column=ROW).join(docs.select(ROW, "doc_id"), ROW)
+    first = (groups.groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"), F.count("*").alias("rows"))
+             .where("rows > 1").select("component_id", F.col(f"first.{ROW}").alias("kept")))
+    copies = groups.join(first, "component_id").where(F.col(ROW) != F.col("kept")).select(ROW)
+    return docs.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with other numbers, names or units."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"), id_column=ROW).select(ROW)
+    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
