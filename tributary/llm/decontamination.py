@@ -155,8 +155,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     Pairs below either bound are left out.
 
     A document may hold an item several times with other values each time, so the bounds are tested for each
-    place where the item would begin, in overlapping ranges of places as replaced names differ in length, and
-    for the whole document.  The row describes the best of them.  An item shorter than a window is found
+    place where the item would begin, in overlapping ranges of places as replaced names differ in length.
+    Parts of an item scattered over a long text therefore do not count as the item.  The row describes the best place.  An item shorter than a window is found
     wherever its few words stand.
 
     Null and empty texts match nothing.  Repeated rows give one
@@ -168,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     pairs = F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("held"))
     span = F.sequence(F.col("at"), F.least(F.col("at") + WINDOW, F.col("words")) - 1)
     begin, words = F.col("d.start") - F.col("i.start"), F.col("i.words")
-    places = [F.lit(0), *(F.floor((begin + shift) / width) for width in (words, F.lit(NEAR)) for shift in (F.lit(0), width / 2))]
+    places = [F.floor((begin + shift) / width) for width in (words, F.lit(NEAR)) for shift in (F.lit(0), width / 2)]
     occurrences = F.array(*(F.struct(F.lit(n).alias("range"), place.cast("long").alias("place")) for n, place in enumerate(places)))
     matched = (found.alias("d").join(items.alias("i"), "window")
                .select(F.col("d.id").alias(id_column), F.col("i.id").alias(item_id), F.col("i.start").alias("at"),

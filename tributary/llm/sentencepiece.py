@@ -19,6 +19,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Distinct words remembered per task before the memory is cleared.
 MAX_CACHED_WORDS = 400_000
 NO_PAIR = np.iinfo(np.int64).max
+# Ids, spelling and positions take about forty times the text while a slice of it is encoded.
+TEXT_BYTES = 1 << 20
 
 
 class Ragged:
@@ -222,7 +224,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id",
 
     kind = docs.schema[id_column].dataType.simpleString()
     return map_columns(docs.select(id_column, text_column),
-                       f"`{id_column}` {kind}, n_tokens long, ids binary, decoded string", make)
+                       f"`{id_column}` {kind}, n_tokens long, ids binary, decoded string", make, TEXT_BYTES)
 
 
 def default_model() -> str:
