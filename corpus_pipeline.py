@@ -9,13 +9,20 @@ from tributary.llm import decontamination, language_id, secrets, sentencepiece,
 from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
 
-ROW = "row_id"  # tells rows apart that repeat a doc_id or have none; set by the first stage, gone after the last
+# Tells rows apart that repeat a doc_id or have none; set by the first stage, gone after the last.
+ROW = "__pipeline_row__"
+
+
+def numbered_columns(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with its columns named by position, so that no name clashes with what a stage adds, and the text's name."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns)))), f"c{docs.columns.index('text')}"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language is found: those without text or without a letter."""
-    found = language_id.identify(docs.withColumn(ROW, F.monotonically_increasing_id()), language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns, ROW)
+    plain, text = numbered_columns(docs)
+    found = language_id.identify(plain.withColumn(ROW, F.monotonically_increasing_id()), language_id.train(docs), text)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*plain.columns, ROW).toDF(*docs.columns, ROW)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,7 +43,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask passwords, tokens and keys in the texts; no document goes."""
-    return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    plain, text = numbered_columns(docs)
+    return secrets.mask_secrets(plain, text).toDF(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
