@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_right, insort
-from functools import cache
+from functools import cache, lru_cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 from pyspark import TaskContext
@@ -23,7 +24,10 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 TEXT_BYTES = 1 << 20
 # Token ids of distinct words remembered in a task before the memory is cleared.
-MAX_CACHED_IDS = 2_000_000
+MAX_CACHED_IDS = 4_000_000
+# Byte-level vocabularies write these bytes as characters of their own, in order from U+0100 on.
+HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+SHOWN = {b: 256 + i for i, b in enumerate(HIDDEN_BYTES)}
 
 
 class Plan:
@@ -139,13 +143,38 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def encode_word(tokenizer: Tokenizer):
+    """A function from one word to its token ids; letters with ASCII punctuation behind them go straight to the merges."""
+    model = tokenizer.model
+
+    def whole(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    ending = lru_cache(10_000)(whole)
+
+    def encode(word: str) -> list[int]:
+        letters = word.rstrip(punctuation)
+        if len(word) > 100 or not letters.isalpha() or not (letters.isascii() or max(letters) < "\u0130"):
+            return whole(word)
+        lower = letters.lower()
+        if not lower.isascii():
+            lower = lower.encode().decode("latin-1").translate(SHOWN)
+        ids = [token.id for token in model.tokenize(lower)]
+        return ids + ending(word[len(letters):]) if len(letters) < len(word) else ids
+
+    return encode
+
+
 def word_encoder(path: str, end_id: int):
     """A function from texts to their token ids, each text closed by ``end_id``.
 
-    White space always parts tokens, so the ids of a text are those of its words; each distinct word
-    is encoded once as long as it is remembered.
+    The tokenizer must ignore case and drop white space, as those with marked word ends do.  The ids of a
+    text are then those of its words; each distinct word is encoded once as long as it is remembered.
     """
     tokenizer = load_tokenizer(path)
+    encode_one, probe = encode_word(tokenizer), "Été  a\nWord!"
+    if tokenizer.encode(probe, add_special_tokens=False).ids != [i for w in probe.split() for i in encode_one(w)]:
+        raise ValueError("the tokenizer does not encode word by word")
     end = [np.array([end_id], "<u4"), np.empty(0, "<u4")]
     known, ids = Numbered({None: 0, "": 1}), Ragged(end)
 
@@ -161,8 +190,7 @@ def word_encoder(path: str, end_id: int):
             sizes.append(len(found) + 1)
         numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         if len(known) > old:
-            new = tokenizer.encode_batch_fast(list(islice(known, old, None)), add_special_tokens=False)
-            ids.extend([np.array(e.ids, "<u4") for e in new])
+            ids.extend([np.array(encode_one(word), "<u4") for word in islice(known, old, None)])
         values, lengths = ids.take(numbers)
         ends = np.append(0, np.cumsum(lengths))[np.cumsum([0, *sizes])]
         return [values[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
@@ -201,24 +229,28 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     above the capacity are cut.  The pieces of a sequence lie side by side from offset 0.
 
     The token ids are written once.  Only the count of each length, at most ``capacity`` numbers, goes to
-    the driver, where the plan is made; each piece then looks up its place by length and number.
+    the driver, where the plan is made; each piece then looks up its place by length and number.  The plan's
+    size depends on the capacity alone, so it is broadcast.  The numbers that each task's pieces begin with are
+    written too: their size is then known, and Spark broadcasts them or, if they are many, shuffles.
 
     A null text counts as empty and holds the end id alone.  Repeated rows are packed each, rows without
     an id too; other columns are left out.
     """
-    path = f"{new_run_dir(docs.sparkSession, 'packing')}/pieces"
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "packing")
     (cut_documents(docs, tokenizer_path, capacity, end_id, id_column, text_column)
-     .write.option("compression", "zstd").parquet(path))
-    pieces = docs.sparkSession.read.parquet(path)
-    in_blocks = pieces.groupBy("length", "block").agg(F.count("*").alias("n"))
+     .write.option("compression", "zstd").parquet(f"{folder}/pieces"))
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("block")) - F.col("n")
+    (pieces.groupBy("length", "block").agg(F.count("*").alias("n")).withColumn("before", earlier)
+     .write.parquet(f"{folder}/blocks"))
+    in_blocks = spark.read.parquet(f"{folder}/blocks")
     plan = Plan({r.length: r.n for r in in_blocks.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     plan.reduce()
     plan.best_fit()
-    places = docs.sparkSession.createDataFrame(plan.rows, "length long, first long, last long, copies long, sequence long, begin long")
-    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("block")) - F.col("n")
-    placed = (pieces.join(in_blocks.select("length", "block", earlier.alias("before")), ["length", "block"])
+    places = spark.createDataFrame(plan.rows, "length long, first long, last long, copies long, sequence long, begin long")
+    placed = (pieces.join(in_blocks.drop("n"), ["length", "block"])
               .withColumn("number", F.col("before") + F.col("number"))
-              .join(places, "length").where("number >= first and number < last"))
+              .join(F.broadcast(places), "length").where("number >= first and number < last"))
     return placed.select(id_column, "piece", "start", "length", "ids",
                          F.expr("sequence + (number - first) div copies").alias("sequence_id"),
                          F.expr("begin + (number - first) % copies * length").alias("offset"))
