@@ -196,3 +196,33 @@ def test_moderation_does_not_depend_on_files(spark, scratch):
         for name in ("block_events", "word_events"):
             split_table(src, data, name, "seq", rules, bounds if len(rules) > 1 else whole)
         assert same_rows(streams.moderate_chat_stream(spark, data, max_files=1), want)
+
+
+def test_chat_ahead_of_its_rules_waits_for_them(spark, scratch):
+    src = data_dir("sf0.01")
+    want = moderation.moderate_chat_asof(spark, src)
+    seqs = sorted(pq.read_table(os.path.join(src, "chat_messages.parquet"))["seq"].to_pylist())
+    eighth, half = seqs[len(seqs) // 8], seqs[len(seqs) // 2]
+    data, work = os.path.join(scratch, "data"), os.path.join(scratch, "work")
+    os.makedirs(data)
+    cuts = {"chat_messages": half, "block_events": eighth, "word_events": eighth}
+    for part in (0, 1):
+        for name, cut in cuts.items():
+            split_table(src, data, name, "seq", [part], [-(2 ** 62), cut, 2 ** 62])
+        got = streams.moderate_chat_stream(spark, data, work)
+        # What has been delivered is final, also while the rules are behind.
+        delivered = spark.read.parquet(os.path.join(work, "delivered")).drop("batch")
+        assert 0 < delivered.count() < got.count() and delivered.exceptAll(want).count() == 0
+    assert same_rows(got, want)
+
+
+def test_moderation_of_a_stream_with_fixed_rules(spark, scratch):
+    from tributary.operators import moderation as M
+    from tributary.streaming.common import run_available, table_stream
+    src = data_dir("sf0.001")
+    blocks, words = (spark.read.parquet(os.path.join(src, f"{n}.parquet")) for n in ("block_events", "word_events"))
+    for asof, want in ((False, moderation.moderate_chat), (True, moderation.moderate_chat_asof)):
+        out = os.path.join(scratch, f"out-{asof}")
+        run_available(M.moderate(table_stream(spark, src, "chat_messages"), blocks, words, asof).writeStream.format("parquet")
+                      .option("checkpointLocation", f"{out}-checkpoint").option("path", out))
+        assert same_rows(spark.read.parquet(out), want(spark, src))

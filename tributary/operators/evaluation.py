@@ -27,8 +27,11 @@ def spread(df: DataFrame) -> DataFrame:
     a round-robin repartition then lets every core parse or mask.  Inputs
     with at least as many partitions as cores (any large table) are left
     alone, so at scale this adds no shuffle.  Only call it on plans of scans,
-    filters and projections, where counting partitions runs no job.
+    filters and projections, where counting partitions runs no job.  A stream is
+    spread by the files or records that each batch takes, and stays as it is.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -25,17 +25,34 @@ SCHEMA, TABLES = "public", ["users", "orders"]
 TOPICS = {"users": "shopdb.public.users", "orders": "shopdb.public.orders"}
 
 
+def _moderate(spark: SparkSession, tables_dir: str, job: str, work_dir: str | None, max_files: int, with_words: bool = True,
+              validate: bool = True, compact_every: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Run live moderation over the tables; returns the delivered messages and the audit lines.
+
+    Without ``work_dir`` the tables are the whole input and everything is delivered.  With it the job may
+    go on later: messages that an earlier rule may still concern wait, and the result shows them as they
+    would be delivered if none came.
+    """
+    work = work_dir or new_run_dir(spark, job)
+    words = table_stream(spark, tables_dir, "word_events", max_files) if with_words else None
+    state = SMod.run_moderation(table_stream(spark, tables_dir, "chat_messages", max_files),
+                                table_stream(spark, tables_dir, "block_events", max_files), words, work,
+                                validate, compact_every, ended=work_dir is None)
+    delivered = read_batches(spark, f"{work}/delivered", SMod.DELIVERED_SCHEMA)
+    audit = read_batches(spark, f"{work}/audit", SMod.AUDIT_SCHEMA)
+    if work_dir is None:
+        return delivered, audit
+    kept, stopped = state.outlook()
+    return delivered.unionByName(kept), audit.unionByName(SMod.audit_lines(kept, stopped))
+
+
 def moderate_chat_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                          max_files: int = MAX_FILES, compact_every: int = 16) -> DataFrame:
     """Moderation while block and word rules stream in; rules apply from their first seq on.
 
     The rules learned so far are merged into a snapshot every ``compact_every`` batches.
     """
-    work = work_dir or new_run_dir(spark, "moderate_chat_stream")
-    return SMod.run_moderation(table_stream(spark, tables_dir, "chat_messages", max_files),
-                               table_stream(spark, tables_dir, "block_events", max_files),
-                               table_stream(spark, tables_dir, "word_events", max_files), work,
-                               compact_every=compact_every)
+    return _moderate(spark, tables_dir, "moderate_chat_stream", work_dir, max_files, compact_every=compact_every)[0]
 
 
 def moderation_audit_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -44,22 +61,13 @@ def moderation_audit_stream(spark: SparkSession, tables_dir: str, work_dir: str
 
     Rules apply from their first seq on, as in :func:`moderate_chat_stream`.
     """
-    work = work_dir or new_run_dir(spark, "moderation_audit_stream")
-    writers, _, audit_dir = SMod.moderate_stream(table_stream(spark, tables_dir, "chat_messages", max_files),
-                                                table_stream(spark, tables_dir, "block_events", max_files),
-                                                table_stream(spark, tables_dir, "word_events", max_files), work)
-    for writer in writers:
-        run_available(writer)
-    return read_batches(spark, audit_dir, "seq bigint, line string")
+    return _moderate(spark, tables_dir, "moderation_audit_stream", work_dir, max_files)[1]
 
 
 def stream_block_filter(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                         max_files: int = MAX_FILES) -> DataFrame:
     """Messages not blocked as of their arrival, with block lists kept across batches."""
-    work = work_dir or new_run_dir(spark, "stream_block_filter")
-    return SMod.run_moderation(table_stream(spark, tables_dir, "chat_messages", max_files),
-                               table_stream(spark, tables_dir, "block_events", max_files),
-                               None, work, with_words=False, validate=False)
+    return _moderate(spark, tables_dir, "stream_block_filter", work_dir, max_files, with_words=False, validate=False)[0]
 
 
 def blocklist_table_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

@@ -1,29 +1,34 @@
 """Streaming moderation with block and word rules that arrive as streams.
 
-Spark cannot anti-join two streams, so each rule stream keeps a table of the
-rules learned so far, and every batch of messages joins those tables:
+Messages and rules come in as one stream of tagged events.  Every batch
 
-1. the rules available now are stored, by batch (idempotent on replay);
-2. the messages available now are moderated as of their ``seq``: a rule
-   applies only when its first ``seq`` is smaller than the message's.
+1. stores its new rules, by batch (idempotent on replay), and how far each rule stream has come;
+2. moderates the messages, new and waiting ones, that both rule streams have passed, as of their
+   ``seq``: a rule applies only when its first ``seq`` is smaller than the message's;
+3. keeps the other messages in a table of waiting messages, as an earlier rule may still come.
 
-Messages are read after the rules, so the way the input is cut into files
-and batches does not matter.  Delivered messages are never recalled.
+The result therefore does not depend on how the input is cut into files, batches and runs, or on
+which stream is ahead.  Delivered messages are never recalled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.render import moderation_line
 from tributary.operators import moderation as M
-from tributary.streaming.common import (AddOnlyTable, read_batch, read_batches, run_available,
-                                        write_batch)
+from tributary.streaming.common import AddOnlyTable, read_batch, run_available, write_batch
 
 PAIR_SCHEMA = "user string, blocked_user string, first_seq bigint"
 WORD_SCHEMA = "word string, first_seq bigint"
 DELIVERED_SCHEMA = "seq bigint, sender string, receiver string, text string"
+AUDIT_SCHEMA = "seq bigint, line string"
+REACHED_SCHEMA = "kind string, seq bigint"
+MESSAGE, BLOCK, WORD = "message", "block", "word"
+BEFORE_ALL = -(1 << 63)
 
 
 def _first_seen(keys: list[str]):
@@ -49,64 +54,123 @@ class RuleStore:
     def add_words(self, batch: DataFrame, batch_id: int) -> None:
         self.words.add(batch.where(F.length("word") >= 1).groupBy("word").agg(F.min("seq").alias("first_seq")), batch_id)
 
-    def block_rules(self) -> DataFrame:
-        """Rule rows shaped like block events (user, blocked_user, seq) for the join."""
-        return self.blocks.current().withColumnRenamed("first_seq", "seq")
+    def block_rules(self, upto: int) -> DataFrame:
+        """Rules of the batches up to ``upto``, shaped like block events (user, blocked_user, seq) for the join."""
+        return self.blocks.current(upto).withColumnRenamed("first_seq", "seq")
+
+    def word_rules(self, upto: int) -> DataFrame:
+        return self.words.current(upto).withColumnRenamed("first_seq", "seq")
 
-    def word_rules(self) -> DataFrame:
-        return self.words.current().withColumnRenamed("first_seq", "seq")
 
+def tagged_events(chat: DataFrame, blocks: DataFrame, words: DataFrame | None) -> DataFrame:
+    """Messages and rules as one stream; a block names its user as ``receiver`` and a word is a ``text``."""
+    none = F.lit(None).cast("string")
+    parts = [chat.select(F.lit(MESSAGE).alias("kind"), "seq", "sender", "receiver", "text"),
+             blocks.select(F.lit(BLOCK).alias("kind"), "seq", F.col("blocked_user").alias("sender"),
+                           F.col("user").alias("receiver"), none.alias("text"))]
+    if words is not None:
+        parts.append(words.select(F.lit(WORD).alias("kind"), "seq", none.alias("sender"), none.alias("receiver"),
+                                  F.col("word").alias("text")))
+    return reduce(DataFrame.unionByName, parts)
 
-def moderate_stream(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_dir: str,
-                    with_words: bool = True, validate: bool = True, compact_every: int = 16):
-    """Moderation over three streams: (writers to run in this order, output folder, audit folder).
 
-    The rule streams come first and the messages last.
-    ``with_words=False, validate=False`` is the plain block filter.
+class Moderation:
+    """The state of a live moderation job in ``work_dir`` and what each batch does to it.
+
+    ``with_words=False, validate=False`` is the plain block filter.  A rule stream passes a ``seq`` with
+    any row that has a larger one, also with a row that names nothing: a rule stream that is often
+    silent should send such rows, or messages wait for its next rule.
     """
-    spark = chat.sparkSession
-    rules = RuleStore(spark, f"{work_dir}/rules", compact_every)
-    out_dir, audit_dir = f"{work_dir}/delivered", f"{work_dir}/audit"
-    writers = []
-    for name, events, table, add in (("blocks", blocks, rules.blocks, rules.add_blocks),
-                                     ("words", words, rules.words, rules.add_words)):
-        if events is not None:
-            table.prepare()
-            writers.append(events.writeStream.foreachBatch(add)
-                           .option("checkpointLocation", f"{work_dir}/checkpoint-{name}"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, with_words: bool = True, validate: bool = True,
+                 compact_every: int = 16):
+        self.spark, self.work_dir, self.with_words, self.validate = spark, work_dir, with_words, validate
+        self.rules = RuleStore(spark, f"{work_dir}/rules", compact_every)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        msgs = batch.select("seq", "sender", "receiver", "text")
-        valid = M.valid_messages(msgs) if validate else msgs
-        block_rules = rules.block_rules()
-        kept = M.drop_blocked(valid, block_rules, asof=True)
-        if with_words:
-            dictionary = M.banned_dictionary(rules.word_rules())
-            kept = M.censor(kept, dictionary, asof=True)
-        write_batch(kept.select("seq", "sender", "receiver", "text"), out_dir, batch_id)
-        # The audit reads the delivered rows back instead of masking them again.
-        kept = read_batch(spark, out_dir, DELIVERED_SCHEMA, batch_id)
-        stopped = M.blocked_messages(valid, block_rules, asof=True)
-        audit = (stopped.select("seq", moderation_line(F.lit("blocked"), F.col("sender"), F.col("receiver"),
-                                                       F.lit(None)).alias("line"))
-                 .unionByName(kept.select("seq", moderation_line(F.lit("delivered"), F.col("sender"),
-                                                                 F.col("receiver"), F.col("text"))
-                                          .alias("line"))))
-        write_batch(audit, audit_dir, batch_id)
+        rules = batch.where(F.col("kind") == BLOCK)
+        self.rules.add_blocks(rules.select("seq", F.col("receiver").alias("user"), F.col("sender").alias("blocked_user")),
+                              batch_id)
+        if self.with_words:
+            self.rules.add_words(batch.where(F.col("kind") == WORD).select("seq", F.col("text").alias("word")), batch_id)
+        messages = batch.where(F.col("kind") == MESSAGE).drop("kind")
+        if batch_id:
+            messages = messages.unionByName(self.waiting(batch_id - 1))
+        passed = F.col("seq") <= self.advance(batch, batch_id)
+        write_batch(messages.where(~passed), f"{self.work_dir}/waiting", batch_id)
+        self.deliver(messages.where(passed), batch_id, batch_id)
         batch.unpersist()
 
-    writers.append(chat.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint"))
-    return writers, out_dir, audit_dir
+    def advance(self, batch: DataFrame, batch_id: int) -> int:
+        """Store the largest ``seq`` of each rule stream so far and return the one that all have reached."""
+        reached = {BLOCK: BEFORE_ALL, **({WORD: BEFORE_ALL} if self.with_words else {})}
+        if batch_id:
+            reached |= {r.kind: r.seq for r in read_batch(self.spark, f"{self.work_dir}/reached", REACHED_SCHEMA,
+                                                          batch_id - 1).collect()}
+        for kind, seq in batch.where(F.col("kind") != MESSAGE).groupBy("kind").agg(F.max("seq")).collect():
+            reached[kind] = max(reached[kind], seq)
+        write_batch(self.spark.createDataFrame(list(reached.items()), REACHED_SCHEMA).coalesce(1),
+                    f"{self.work_dir}/reached", batch_id)
+        return min(reached.values())
+
+    def waiting(self, batch_id: int) -> DataFrame:
+        """Messages that an earlier rule may still concern, as of a batch."""
+        return read_batch(self.spark, f"{self.work_dir}/waiting", DELIVERED_SCHEMA, batch_id)
+
+    def moderated(self, messages: DataFrame, upto: int) -> tuple[DataFrame, DataFrame]:
+        """Delivered and blocked messages under the rules of the batches up to ``upto``."""
+        valid = M.valid_messages(messages) if self.validate else messages
+        blocks = self.rules.block_rules(upto)
+        kept = M.drop_blocked(valid, blocks, asof=True)
+        if self.with_words:
+            kept = M.censor(kept, M.banned_dictionary(self.rules.word_rules(upto)), asof=True)
+        return kept.select("seq", "sender", "receiver", "text"), M.blocked_messages(valid, blocks, asof=True)
+
+    def deliver(self, messages: DataFrame, batch_id: int, upto: int) -> None:
+        """Moderate messages and write the delivered ones and the audit lines."""
+        kept, stopped = self.moderated(messages, upto)
+        write_batch(kept, f"{self.work_dir}/delivered", batch_id)
+        # The audit reads the delivered rows back instead of masking them again.
+        kept = read_batch(self.spark, f"{self.work_dir}/delivered", DELIVERED_SCHEMA, batch_id)
+        write_batch(audit_lines(kept, stopped), f"{self.work_dir}/audit", batch_id)
+
+    def last_batch(self) -> int | None:
+        """The newest batch that is done; None before the first."""
+        return self.spark.read.schema("batch long").parquet(f"{self.work_dir}/reached").agg(F.max("batch")).first()[0]
 
+    def finish(self) -> None:
+        """Deliver the waiting messages as well: the input has ended, and no rule can come before them."""
+        last = self.last_batch()
+        if last is not None:
+            self.deliver(self.waiting(last), last + 1, last)
 
-def run_moderation(chat: DataFrame, blocks: DataFrame, words: DataFrame, work_dir: str,
-                   with_words: bool = True, validate: bool = True, compact_every: int = 16) -> DataFrame:
-    """Run until the available input is consumed and return the delivered messages so far."""
-    writers, out_dir, _ = moderate_stream(chat, blocks, words, work_dir, with_words, validate, compact_every)
-    for writer in writers:
-        run_available(writer)
-    return read_batches(chat.sparkSession, out_dir, DELIVERED_SCHEMA)
+    def outlook(self) -> tuple[DataFrame, DataFrame]:
+        """What :meth:`finish` would deliver and block now; nothing is written and a later rule may change it."""
+        last = self.last_batch()
+        return self.moderated(self.waiting(last), last)
+
+
+def audit_lines(kept: DataFrame, stopped: DataFrame) -> DataFrame:
+    """One line for each delivered or blocked message, as the live job logs them."""
+    def lines(outcome: str, rows: DataFrame, text: Column) -> DataFrame:
+        return rows.select("seq", moderation_line(F.lit(outcome), F.col("sender"), F.col("receiver"), text).alias("line"))
+
+    return lines("blocked", stopped, F.lit(None)).unionByName(lines("delivered", kept, F.col("text")))
+
+
+def run_moderation(chat: DataFrame, blocks: DataFrame, words: DataFrame | None, work_dir: str, validate: bool = True,
+                   compact_every: int = 16, ended: bool = False) -> Moderation:
+    """Moderate until the available input is consumed; a later run in ``work_dir`` goes on from there.
+
+    With ``ended``, no more input will ever come, so no message is left waiting.
+    """
+    job = Moderation(chat.sparkSession, work_dir, words is not None, validate, compact_every)
+    run_available(tagged_events(chat, blocks, words).writeStream.foreachBatch(job.handle)
+                  .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    if ended:
+        job.finish()
+    return job
 
 
 BLOCKLIST_SCHEMA = "user string, blocked array<string>, first_seq bigint"
