@@ -37,6 +37,9 @@ CASES = [
     (cdc.find_orphans, cdc.ORPHAN_ORDERS_SQL),
     (cdc.orders_with_users, cdc.ORDERS_WITH_USERS_SQL),
     (cdc.orders_per_user, cdc.ORDERS_PER_USER_SQL),
+    (cdc.order_changes_with_users, cdc.ORDER_CHANGES_WITH_USERS_SQL),
+    (cdc.daily_orders_balance, cdc.DAILY_ORDERS_SQL),
+    (metrics.connector_incidents, metrics.CONNECTOR_INCIDENTS_SQL),
     (cdc.reconcile_users, cdc.USERS_DIFF_SQL),
     (cdc.reconcile_orders, cdc.ORDERS_DIFF_SQL),
     (cdc.check_constraints, cdc.CONSTRAINT_VIOLATIONS_SQL),

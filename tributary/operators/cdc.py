@@ -245,6 +245,29 @@ def encode_changes(changes: DataFrame, topic: str, db_schema: str, table: str, k
                           F.to_json(key_json, opts).alias("key"), F.to_json(envelope, opts).alias("value"))
 
 
+def change_records(changes: DataFrame, topic: str, db_schema: str, table: str, key: str, fields: dict[str, str]) -> DataFrame:
+    """Changes with before and after images (as of :func:`diff_snapshots`) and ``lsn`` as keyed records of ``topic``.
+
+    The images gain the key; times become epoch microseconds and nulls are written as null.
+    """
+    def image(side: str) -> Column:
+        row = F.struct(F.col(key), *((ntz_micros(F.col(f"{side}.{f}")) if kind == "timestamp_ntz" else F.col(f"{side}.{f}")).alias(f)
+                                     for f, kind in fields.items()))
+        return F.when(F.col(side).isNotNull(), row).alias(side)
+
+    def kind_of(name: str) -> Column:
+        return F.struct(F.lit("struct").alias("type"), F.lit(False).alias("optional"), F.lit(name).alias("name")).alias("schema")
+
+    now = F.unix_millis(F.current_timestamp())
+    source = F.struct(F.lit(db_schema).alias("schema"), F.lit(table).alias("table"), "lsn", now.alias("ts_ms"))
+    envelope = F.struct(kind_of(f"{topic}.Envelope"), F.struct(image("before"), image("after"), source.alias("source"), "op",
+                                                                now.alias("ts_ms")).alias("payload"))
+    nulls = {"ignoreNullFields": "false"}
+    record_key = F.struct(kind_of(f"{topic}.Key"), F.struct(key).alias("payload"))
+    return changes.select(key, F.encode(F.to_json(record_key, nulls), "UTF-8").alias("key"),
+                          F.encode(F.to_json(envelope, nulls), "UTF-8").alias("value"))
+
+
 def after_type(df: DataFrame, key: str, fields: dict[str, str]) -> T.DataType:
     wire = {"timestamp_ntz": T.LongType()}
     return T.StructType([T.StructField(key, df.schema[key].dataType)] +

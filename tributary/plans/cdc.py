@@ -9,7 +9,10 @@ from tributary.functions.render import change_entry
 from tributary.functions.time import utc_micros
 from tributary.operators import cdc as C
 from tributary.operators.evaluation import spread
-from tributary.sources.tables import read_table
+from tributary.operators.history import daily_balance, join_version_at
+from tributary.session import new_run_dir
+from tributary.sources.log import place_changes, write_topic
+from tributary.sources.tables import LOG_SCHEMA, read_table
 
 SCHEMA = "public"
 TABLES = ["users", "orders"]
@@ -99,6 +102,38 @@ def orders_with_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.join(u, o["user_id"] == u["_uid"], "left").drop("_uid")
 
 
+def order_changes_with_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order change with the name and email that its user had at the time of the change."""
+    orders, users = _typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS), _typed(spark, tables_dir, USERS_TOPIC, C.USERS)
+    found = join_version_at(orders, users, "user_id", "id", "source_ts_ms", ["lsn", "offset"], ["op", "name", "email"])
+    known = F.coalesce(F.col("version.op") != "d", F.lit(False))
+    return found.select("partition", "offset", "op", "id", "user_id", "product_name", "quantity",
+                        F.when(known, F.col("version.name")).alias("user_name"),
+                        F.when(known, F.col("version.email")).alias("user_email"), known.alias("user_known"))
+
+
+def daily_orders_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and quantity standing at the end of each day, and the orders added and removed since the day before."""
+    return daily_balance(_typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS), "id", "source_ts_ms", "quantity")
+
+
+def repair_order_topic(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Append the order changes that the log missed to the orders topic in ``topic_dir``, and return them.
+
+    Replicas built from the longer log equal the source table.
+    """
+    log = read_table(spark, tables_dir, "change_log")
+    changes = _typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS)
+    lsn = C.unwrap_changes(log).agg((F.coalesce(F.max("lsn"), F.lit(0)) + 1).alias("lsn")).scalar()
+    missed = reconcile_orders(spark, tables_dir).withColumn("lsn", lsn)
+    records = place_changes(C.change_records(missed, ORDERS_TOPIC, SCHEMA, "orders", "id", C.ORDERS), changes, log, ORDERS_TOPIC, "id")
+    path = topic_dir or f"{new_run_dir(spark, 'repair_order_topic')}/topic"
+    write_topic(records, path)
+    sent = C.unwrap_changes(spark.read.schema(LOG_SCHEMA).parquet(path))
+    return sent.select(F.get_json_object("record_key", "$.payload.id").cast("long").alias("id"), "topic", "partition", "offset",
+                       "op", "lsn", F.col("record_key").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def orders_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order count, quantity and latest order date per user, aggregated before the user lookup."""
     o = _current_orders(spark, tables_dir).where(F.col("user_id").isNotNull())
@@ -361,3 +396,31 @@ SELECT id, user_id, product_name, quantity, order_date FROM (
   FROM tord WHERE source_ts_ms <= epoch_ms(TIMESTAMP '{ORDERS_AS_OF.replace("T", " ")}'))
 WHERE rn = 1 AND op <> 'd'
 """
+
+ORDER_CHANGES_WITH_USERS_SQL = f"""
+WITH {_CHANGES_SQL}, {_TYPED_USERS_SQL}, {_TYPED_ORDERS_SQL},
+  found AS (
+    SELECT o.partition, o."offset", u.op, u.name, u.email,
+           row_number() OVER (PARTITION BY o.partition, o."offset" ORDER BY u.lsn DESC NULLS LAST, u."offset" DESC) AS rn
+    FROM tord o JOIN tu u ON u.id = o.user_id AND u.source_ts_ms <= o.source_ts_ms)
+SELECT o.partition, o."offset", o.op, o.id, o.user_id, o.product_name, o.quantity, f.name AS user_name, f.email AS user_email,
+       f.op IS NOT NULL AS user_known
+FROM tord o LEFT JOIN found f ON f.partition = o.partition AND f."offset" = o."offset" AND f.rn = 1 AND f.op <> 'd'
+"""
+
+DAILY_ORDERS_SQL = f"""
+WITH {_CHANGES_SQL}, {_TYPED_ORDERS_SQL},
+  timed AS (SELECT *, make_timestamp(source_ts_ms * 1000)::DATE AS day FROM tord WHERE source_ts_ms IS NOT NULL),
+  days AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM (SELECT DISTINCT day FROM timed)),
+  standing AS (
+    SELECT * FROM (
+      SELECT d.day, t.id, t.op, t.quantity,
+             row_number() OVER (PARTITION BY d.day, t.id ORDER BY t.lsn DESC NULLS LAST, t."offset" DESC) AS rn
+      FROM days d JOIN timed t ON t.day <= d.day)
+    WHERE rn = 1 AND op <> 'd')
+SELECT d.day, (SELECT count(*) FROM standing s WHERE s.day = d.day) AS orders,
+       (SELECT sum(quantity)::BIGINT FROM standing s WHERE s.day = d.day) AS quantity,
+       (SELECT count(*) FROM standing s ANTI JOIN standing p ON p.id = s.id AND p.day = d.before WHERE s.day = d.day) AS added,
+       (SELECT count(*) FROM standing p ANTI JOIN standing s ON p.id = s.id AND s.day = d.day WHERE p.day = d.before) AS removed
+FROM days d
+"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.time import utc_micros
 from tributary.operators import cdc as C
-from tributary.operators.evaluation import spread
 from tributary.operators import metrics as X
+from tributary.operators.evaluation import spread
+from tributary.operators.history import bad_runs
 from tributary.sources.tables import read_table
 
 RANGE_START = "2025-02-03T00:00:00"
@@ -35,6 +38,9 @@ PANELS = {
 WATCHED = ["cdc_ms_behind_source", "cdc_ms_since_last_event", "cdc_queue_remaining", "cdc_queue_bytes",
            "cdc_errors_total", "task_record_errors_total"]
 
+# Values that mean an outage: a connector without its database, a worker that rebalances.
+BAD_VALUES = {"cdc_connected": 0, "worker_rebalancing": 1}
+
 
 def _samples(spark, d):
     return read_table(spark, d, "metric_samples")
@@ -86,6 +92,16 @@ def metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.anomalies(_samples(spark, tables_dir), WATCHED)
 
 
+def connector_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times at which a connector was disconnected or a worker was rebalancing, with length and recovery."""
+    name = F.lower("name")
+    samples = (read_table(spark, tables_dir, "metric_samples").where(name.isin(*BAD_VALUES) & F.col("value").isNotNull())
+               .select(F.struct(name.alias("name"), F.array_sort(F.map_entries("labels")).alias("labels")).alias("series"), "ts", "value"))
+    bad = reduce(Column.__or__, ((F.col("series.name") == n) & (F.col("value") == v) for n, v in BAD_VALUES.items()))
+    return bad_runs(samples, "series", "ts", bad).select(
+        "series.name", F.map_from_entries("series.labels").alias("labels"), "started_at", "last_bad_at", "samples", "recovered_at")
+
+
 def connect_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All panels in one long table: panel, series, step and value.
 
@@ -257,3 +273,17 @@ SELECT split_part(topic, '.', -1) AS table_name, time_bucket(INTERVAL '1 hour',
        kind, count(*) AS count
 FROM ch WHERE {_INCLUDED_SQL} AND kind IN {_ROW_KINDS_SQL} GROUP BY ALL
 """)
+
+CONNECTOR_INCIDENTS_SQL = """
+WITH points AS (
+    SELECT lower(name) AS name, labels, ts, bool_or(value = CASE lower(name) WHEN 'cdc_connected' THEN 0 ELSE 1 END) AS bad
+    FROM metric_samples WHERE lower(name) IN ('cdc_connected', 'worker_rebalancing') AND value IS NOT NULL
+    GROUP BY lower(name), labels, ts),
+  marked AS (
+    SELECT *, count(*) FILTER (NOT bad) OVER (PARTITION BY name, labels ORDER BY ts) AS goods,
+           min(ts) FILTER (NOT bad) OVER (PARTITION BY name, labels ORDER BY ts
+                                          ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_good
+    FROM points)
+SELECT name, labels, min(ts) AS started_at, max(ts) AS last_bad_at, count(*) AS samples, any_value(next_good) AS recovered_at
+FROM marked WHERE bad GROUP BY name, labels, goods
+"""

@@ -101,6 +101,25 @@ def publish(rows: DataFrame, topic: str, fields: list[str], partitions: int, ord
                            F.col("_value").alias("value"), F.current_timestamp().alias("timestamp"))
 
 
+def place_changes(records: DataFrame, changes: DataFrame, log: DataFrame, topic: str, key: str) -> DataFrame:
+    """Keyed ``records`` as the next records of an existing topic, each in the partition that holds its key.
+
+    ``changes`` are the topic's earlier changes with ``key``.  A new key goes to one of the topic's partitions
+    by hash.  Offsets continue after the last of each partition in ``log``.  ``records`` has one row for each key
+    value, in a column named by ``key`` that must not be called ``key`` itself.
+    """
+    from tributary.operators.offsets import dense_offsets
+    ends = end_offsets(log.where(F.col("topic") == topic))
+    partitions = F.coalesce(ends.agg(F.sort_array(F.collect_set("partition"))).scalar(), F.array(F.lit(0)))
+    homes = changes.groupBy(F.col(key).alias("_home")).agg(F.max_by("partition", F.struct("lsn", "offset")).alias("_partition"))
+    any_one = F.element_at("_partitions", (F.pmod(F.xxhash64(key), F.size("_partitions")) + 1).cast("int"))
+    placed = (records.join(homes, F.col(key) == F.col("_home"), "left").withColumn("_partitions", partitions)
+              .select(F.col(key).alias("_id"), "key", "value", F.coalesce("_partition", any_one).alias("partition")))
+    return (dense_offsets(placed, "partition", ["_id"], out_col="_next").join(F.broadcast(ends.drop("topic")), "partition", "left")
+            .select(F.lit(topic).alias("topic"), "partition", (F.coalesce("end_offset", F.lit(0)) + F.col("_next")).alias("offset"),
+                    "key", "value", F.current_timestamp().alias("timestamp")))
+
+
 def start_positions(log: DataFrame, start: str) -> DataFrame:
     """Positions a new consumer group starts from: ``earliest`` (offset 0) or ``latest`` (the end).
 
