@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("chat_messages", "block_events", "word_events", "msg_log", "change_log",
-          "db_users", "db_orders", "metric_samples")
+          "db_users", "db_orders", "order_dumps", "metric_samples")
 
 
 def data_dir(scale: str) -> str:

@@ -40,6 +40,8 @@ CASES = [
     (cdc.order_changes_with_users, cdc.ORDER_CHANGES_WITH_USERS_SQL),
     (cdc.daily_orders_balance, cdc.DAILY_ORDERS_SQL),
     (metrics.connector_incidents, metrics.CONNECTOR_INCIDENTS_SQL),
+    (cdc.seed_orders_replica, cdc.ORDERS_REPLICA_SQL),
+    (streams.reconcile_orders_stream, cdc.DUMPS_DRIFT_SQL),
     (cdc.reconcile_users, cdc.USERS_DIFF_SQL),
     (cdc.reconcile_orders, cdc.ORDERS_DIFF_SQL),
     (cdc.check_constraints, cdc.CONSTRAINT_VIOLATIONS_SQL),

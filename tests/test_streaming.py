@@ -153,6 +153,54 @@ def test_add_only_table_survives_replays_and_snapshots(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "t-snapshots", "v=6"))
 
 
+@pytest.mark.parametrize("first", ["change_log", "order_dumps"])
+def test_drift_does_not_depend_on_the_order_of_arrival(spark, scratch, first):
+    src, data, work = data_dir("sf0.01"), os.path.join(scratch, "data"), os.path.join(scratch, "work")
+    os.makedirs(data)
+
+    def deliver(name):
+        if name == "change_log":
+            cut_by(src, data, name, ["topic", "partition"], "reverse")
+        else:  # every dump in two pieces
+            split_table(src, data, name, "id", [0, 1], [-(2 ** 62), 300, 2 ** 62])
+
+    deliver(first)
+    streams.reconcile_orders_stream(spark, data, work)
+    deliver({"change_log": "order_dumps", "order_dumps": "change_log"}[first])
+    got = streams.reconcile_orders_stream(spark, data, work, 2)
+    assert got.count() > 0 and same_rows(got, streams.reconcile_orders_stream(spark, src))
+
+
+def test_published_offsets_go_on_after_a_restart(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tributary.sources.tables import LOG_SCHEMA
+    from tributary.streaming.topics import filter_messages
+    src, data, work = data_dir("sf0.001"), os.path.join(scratch, "log"), os.path.join(scratch, "work")
+    chat, blocks, words = (spark.read.parquet(os.path.join(src, f"{n}.parquet")) for n in ("chat_messages", "block_events", "word_events"))
+    value = F.encode(F.to_json(F.struct("sender", "receiver", "text"), {"ignoreNullFields": "false"}), "UTF-8")
+    records = chat.select(F.lit("messages").alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+                          F.lit(None).cast("binary").alias("key"), value.alias("value"), F.col("sent_at").alias("timestamp"))
+    for part in range(3):
+        records.where(F.col("offset") % 3 == part).repartition(2).write.mode("append").parquet(data)
+        log = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(data)
+        sent = filter_messages(log, blocks, words, "filtered", work)
+    assert same_rows(sent.select("seq", "sender", "receiver", "text"), moderation.moderate_chat(spark, src))
+    assert sorted(r.offset for r in sent.collect()) == list(range(sent.count()))
+
+
+def test_positions_show_what_is_unread(spark, scratch):
+    src, data, work = data_dir("sf0.001"), os.path.join(scratch, "data"), os.path.join(scratch, "work")
+    os.makedirs(data)
+    split_table(src, data, "msg_log", "offset", [0], [-1, 20, 10 ** 9])
+    assert {r.lag for r in streams.message_positions(spark, src).collect()} == {0}
+    from tributary.sources.log import consumer_lag
+    from tributary.streaming.messages import newest_positions
+    streams.ingest_message_log(spark, data, work)
+    behind = consumer_lag(spark.read.parquet(os.path.join(src, "msg_log.parquet")), newest_positions(spark, f"{work}/positions"))
+    assert all(r.committed == min(20, r.end_offset) for r in behind.collect())
+
+
 def cut_by(src_dir, dst_dir, name, keys, order=None):
     """Write ``name`` as one file for each combination of ``keys``; returns the number of files."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))

@@ -123,15 +123,21 @@ def typed_changes(changes: DataFrame, fields: dict[str, str]) -> DataFrame:
     return parsed.select(*keep, *cols)
 
 
-def apply_changes(typed: DataFrame, fields: dict[str, str], key: str = "id") -> DataFrame:
+def apply_changes(typed: DataFrame, fields: list[str], key: str = "id", base: DataFrame | None = None) -> DataFrame:
     """Current rows: the last change per key by (lsn, offset) wins, null lsn first; deletes remove.
 
+    With ``base``, an earlier state of the table, its rows stay unless a change has their key.
+
     A replay carries its original lsn, so it cannot overtake a later
     change; applying the same events twice gives the same table.  Map-side
     partial aggregation keeps one candidate per key and task before the shuffle.
     """
     last = (typed.groupBy(key)
             .agg(F.max_by(F.struct("op", *fields), F.struct("lsn", "offset")).alias("r")))
+    if base is not None:
+        kept = base.select(F.col(key).alias("_base"), F.struct(F.lit("r").alias("op"), *fields).alias("_row"))
+        last = (last.join(kept, F.col(key) == F.col("_base"), "full_outer")
+                .select(F.coalesce(key, "_base").alias(key), F.coalesce("r", "_row").alias("r")))
     return last.where(F.col("r.op") != "d").select(key, *[F.col(f"r.`{k}`").alias(k) for k in fields])
 
 

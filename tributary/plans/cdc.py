@@ -117,6 +117,18 @@ def daily_orders_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_balance(_typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS), "id", "source_ts_ms", "quantity")
 
 
+def seed_orders_replica(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The newest orders dump with the changes made since, written to ``table_dir`` as a new replica."""
+    dumps = read_table(spark, tables_dir, "order_dumps")
+    taken_at = dumps.agg(F.max("taken_at")).first()[0]
+    later = _typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS).where(
+        F.col("id").isNotNull() & (F.timestamp_millis("source_ts_ms") > F.lit(taken_at)))
+    replica = C.apply_changes(later, list(C.ORDERS), base=dumps.where(F.col("taken_at") == F.lit(taken_at)).distinct())
+    path = table_dir or f"{new_run_dir(spark, 'seed_orders_replica')}/orders"
+    replica.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def repair_order_topic(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Append the order changes that the log missed to the orders topic in ``topic_dir``, and return them.
 
@@ -424,3 +436,33 @@ SELECT d.day, (SELECT count(*) FROM standing s WHERE s.day = d.day) AS orders,
        (SELECT count(*) FROM standing p ANTI JOIN standing s ON p.id = s.id AND s.day = d.day WHERE p.day = d.before) AS removed
 FROM days d
 """
+
+ORDERS_REPLICA_SQL = f"""
+WITH {_CHANGES_SQL}, {_TYPED_ORDERS_SQL},
+  newest AS (SELECT max(taken_at) AS t FROM order_dumps),
+  later AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC NULLS LAST, "offset" DESC) AS rn
+                   FROM tord, newest WHERE id IS NOT NULL AND source_ts_ms > epoch_ms(t)) WHERE rn = 1)
+SELECT DISTINCT id, user_id, product_name, quantity, order_date FROM order_dumps, newest
+WHERE taken_at = t AND id NOT IN (SELECT id FROM later)
+UNION ALL SELECT id, user_id, product_name, quantity, order_date FROM later WHERE op <> 'd'
+"""
+
+DUMPS_DRIFT_SQL = f"""
+WITH {_CHANGES_SQL}, {_TYPED_ORDERS_SQL},
+  times AS (SELECT DISTINCT taken_at FROM order_dumps),
+  o AS (SELECT * FROM (
+          SELECT t.taken_at, c.*, row_number() OVER (PARTITION BY t.taken_at, id ORDER BY lsn DESC NULLS LAST, "offset" DESC) AS rn
+          FROM times t JOIN tord c ON c.source_ts_ms <= epoch_ms(t.taken_at)) WHERE rn = 1 AND op <> 'd'),
+  n AS (SELECT DISTINCT * FROM order_dumps)
+SELECT coalesce(o.taken_at, n.taken_at) AS taken_at, coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op,
+       CASE WHEN o.id IS NOT NULL THEN {{'user_id': o.user_id, 'product_name': o.product_name,
+                                         'quantity': o.quantity, 'order_date': o.order_date}} END AS before,
+       CASE WHEN n.id IS NOT NULL THEN {{'user_id': n.user_id, 'product_name': n.product_name,
+                                         'quantity': n.quantity, 'order_date': n.order_date}} END AS after
+FROM o FULL OUTER JOIN n ON o.id = n.id AND o.taken_at = n.taken_at
+WHERE o.id IS NULL OR n.id IS NULL OR o.user_id IS DISTINCT FROM n.user_id
+   OR o.product_name IS DISTINCT FROM n.product_name OR o.quantity IS DISTINCT FROM n.quantity
+   OR o.order_date IS DISTINCT FROM n.order_date
+"""

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tributary.operators.cdc import ORDERS, USERS
 from tributary.session import new_run_dir
+from tributary.sources.log import consumer_lag
+from tributary.sources.tables import read_table
 from tributary.streaming import cdc as SC
 from tributary.streaming import messages as SM
 from tributary.streaming import moderation as SMod
 from tributary.streaming.common import read_batches, run_available, table_stream
+from tributary.streaming.drift import watch_orders
 
 NOW = "2025-03-06T00:00:00.000000"
 # Files that one micro-batch reads at most.
@@ -114,6 +117,24 @@ def merged_orders(spark: SparkSession, work_dir: str) -> DataFrame:
     return SC.current_table(spark, f"{work_dir}/orders", list(ORDERS))
 
 
+def reconcile_orders_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            max_files: int = MAX_FILES) -> DataFrame:
+    """Orders in which the source's weekly dumps differ from the table rebuilt from changes, for every dump."""
+    work = work_dir or new_run_dir(spark, "reconcile_orders_stream")
+    return watch_orders(table_stream(spark, tables_dir, "change_log", max_files),
+                        table_stream(spark, tables_dir, "order_dumps", max_files), TOPICS["orders"], work)
+
+
+def message_positions(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                      max_files: int = MAX_FILES) -> DataFrame:
+    """Where message ingestion would resume in every partition, compared with the end of the log."""
+    work = work_dir or new_run_dir(spark, "message_positions")
+    writer, _, _, positions_dir = SM.ingest(table_stream(spark, tables_dir, "msg_log", max_files), work, NOW)
+    run_available(writer)
+    lag = consumer_lag(read_table(spark, tables_dir, "msg_log"), SM.newest_positions(spark, positions_dir))
+    return lag.select("topic", "partition", F.col("committed").alias("next_offset"), "end_offset", "lag")
+
+
 def change_counts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                          max_files: int = MAX_FILES) -> DataFrame:
     """Hourly change counts per table and kind, maintained from the change stream."""

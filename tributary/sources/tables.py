@@ -42,6 +42,15 @@ SAMPLE_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+ORDER_DUMP_SCHEMA = T.StructType([
+    T.StructField("taken_at", T.TimestampType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("order_date", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "chat_messages": CHAT_SCHEMA,
     "block_events": BLOCK_SCHEMA,
@@ -49,6 +58,7 @@ SCHEMAS = {
     "msg_log": LOG_SCHEMA,
     "change_log": LOG_SCHEMA,
     "metric_samples": SAMPLE_SCHEMA,
+    "order_dumps": ORDER_DUMP_SCHEMA,
 }
 
 

@@ -37,19 +37,29 @@ def stored_positions(spark: SparkSession, folder: str, batch_id: int) -> DataFra
     return spark.read.schema(POSITION_SCHEMA).parquet(version_path(folder, batch_id - 1))
 
 
+def newest_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The next offset of every partition after the newest batch."""
+    versions = spark.read.schema(f"{POSITION_SCHEMA}, v long").parquet(folder)
+    return versions.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
 def unread(batch: DataFrame, positions: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The records of ``batch`` that no earlier batch has stored, each once.
 
     A record at or beyond its partition's position is new.  Only the others, replays and files that
-    arrive out of order, are compared with the stored records, so no record is taken for a copy
-    because it is late.
+    arrive out of order, are compared with stored records, so no record is taken for a copy because it is
+    late.  Of these only the range of offsets in question is read, and nothing if no record is late.
     """
     # One row for each partition of the log.
     placed = batch.dropDuplicates(RECORD_KEY).join(F.broadcast(positions), ["topic", "partition"], "left")
     behind = F.coalesce(F.col("offset") < F.col("next_offset"), F.lit(False))
     if stored is None:
         return placed.drop("next_offset")
-    late = placed.where(behind).join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    first, last = (batch.select(*RECORD_KEY).join(F.broadcast(positions), ["topic", "partition"])
+                   .where(behind).agg(F.min("offset"), F.max("offset")).first())
+    if first is None:
+        return placed.select(batch.columns)
+    late = placed.where(behind).join(stored.where(F.col("offset").between(first, last)).select(*RECORD_KEY), RECORD_KEY, "left_anti")
     return placed.where(~behind).unionByName(late).select(batch.columns)
 
 
@@ -92,9 +102,9 @@ def dedupe_stream(log: DataFrame, work_dir: str, now: str, wait: str = "1 day"):
     """Valid messages with retried sends removed, for retries that come within ``wait`` of log time.
 
     Copies agree in topic, id, text and original timestamp; messages without
-    an original timestamp are never merged.  A batch is compared with the
-    messages stored so far, so the waiting time only limits which retries
-    are recognised: a message that comes late passes through.
+    an original timestamp are never merged.  A batch is compared with the stored
+    messages within ``wait`` of its own log times; only these are read.  The waiting
+    time only limits which retries are recognised: a message that comes late passes through.
     """
     spark = log.sparkSession
     out_dir, pos_dir, seen_dir = f"{work_dir}/messages", f"{work_dir}/positions", f"{work_dir}/seen"
@@ -110,7 +120,10 @@ def dedupe_stream(log: DataFrame, work_dir: str, now: str, wait: str = "1 day"):
         fresh = M.dedupe_retries(valid)
         if earlier is not None:
             # Messages without an original timestamp have a null key and so match nothing.
-            sent = earlier.where(F.length("original_timestamp") >= 1).select(*key, "log_timestamp")
+            span = F.expr(f"interval {wait}")
+            first, last = records.agg(F.min("timestamp") - span, F.max("timestamp") + span).first()
+            sent = (earlier.where(F.col("log_timestamp").between(first, last) & (F.length("original_timestamp") >= 1))
+                    .select(*key, "log_timestamp"))
             near = F.abs(F.col("n.timestamp").cast("long") - F.col("e.log_timestamp").cast("long")) <= \
                 F.expr(f"cast(interval {wait} as interval second)").cast("long")
             same = [F.col(f"n.{c}") == F.col(f"e.{c}") for c in key]
