@@ -244,4 +244,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_column: str =
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without its repeated passages: sizes and a digest."""
     kept = remove_repeats(read_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       (F.col("n_removed") > 0).alias("has_repeats"))
