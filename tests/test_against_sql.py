@@ -8,6 +8,7 @@ from tributary.plans import cdc, chat, messages, metrics, moderation, streams
 CASES = [
     (moderation.moderate_chat, moderation.MODERATED_MESSAGES_SQL),
     (moderation.moderate_chat_asof, moderation.MODERATED_MESSAGES_ASOF_SQL),
+    (moderation.recheck_delivered_messages, moderation.RECHECKED_MESSAGES_SQL),
     (moderation.validate_chat, moderation.CHAT_VALIDATION_SQL),
     (moderation.drop_blocked, moderation.UNBLOCKED_MESSAGES_SQL),
     (moderation.blocked_messages, moderation.BLOCKED_MESSAGES_SQL),

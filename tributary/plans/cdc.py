@@ -11,8 +11,8 @@ from tributary.operators import cdc as C
 from tributary.operators.evaluation import spread
 from tributary.operators.history import daily_balance, join_version_at
 from tributary.session import new_run_dir
-from tributary.sources.log import place_changes, write_topic
-from tributary.sources.tables import LOG_SCHEMA, read_table
+from tributary.sources.log import place_changes, write_log, write_topic
+from tributary.sources.tables import LOG_SCHEMA, read_table, stored
 
 SCHEMA = "public"
 TABLES = ["users", "orders"]
@@ -60,12 +60,14 @@ def classify_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("shown_after").alias("after"), "raw")
 
 
-def render_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Printable entry of each users and orders change record."""
+def render_changes(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Printable entry of each users and orders change record, also written as text to ``log_dir``."""
     ch = C.include_tables(_classified(spark, tables_dir), SCHEMA, TABLES)
-    return ch.select(*LOG_KEY, change_entry(F.col("topic"), F.col("partition"), F.col("offset"),
-                                            F.col("op"), F.col("kind"), F.col("shown_before"),
-                                            F.col("shown_after"), F.col("raw")).alias("entry"))
+    entries = ch.select(*LOG_KEY, change_entry(F.col("topic"), F.col("partition"), F.col("offset"),
+                                               F.col("op"), F.col("kind"), F.col("shown_before"),
+                                               F.col("shown_after"), F.col("raw")).alias("entry"))
+    write_log(entries, log_dir or new_run_dir(spark, "render_changes"), "entry")
+    return entries
 
 
 def typed_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,14 +80,14 @@ def typed_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.select("partition", "offset", "op", "lsn", "id", *C.ORDERS)
 
 
-def cdc_current_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The users table as the change events leave it."""
-    return _current_users(spark, tables_dir)
+def cdc_current_users(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The users table as the change events leave it, stored in ``table_dir``."""
+    return stored(_current_users(spark, tables_dir), "cdc_current_users", table_dir)
 
 
-def cdc_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The orders table as the change events leave it."""
-    return _current_orders(spark, tables_dir)
+def cdc_current_orders(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The orders table as the change events leave it, stored in ``table_dir``."""
+    return stored(_current_orders(spark, tables_dir), "cdc_current_orders", table_dir)
 
 
 def find_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +126,7 @@ def seed_orders_replica(spark: SparkSession, tables_dir: str, table_dir: str | N
     later = _typed(spark, tables_dir, ORDERS_TOPIC, C.ORDERS).where(
         F.col("id").isNotNull() & (F.timestamp_millis("source_ts_ms") > F.lit(taken_at)))
     replica = C.apply_changes(later, list(C.ORDERS), base=dumps.where(F.col("taken_at") == F.lit(taken_at)).distinct())
-    path = table_dir or f"{new_run_dir(spark, 'seed_orders_replica')}/orders"
-    replica.write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(replica, "seed_orders_replica", table_dir)
 
 
 def repair_order_topic(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
@@ -175,10 +175,12 @@ def snapshot_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.snapshot_changes(read_table(spark, tables_dir, "db_users"), USERS_TOPIC, "id", list(C.USERS))
 
 
-def encode_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source orders as keyed snapshot envelopes on the orders topic."""
-    return C.encode_changes(read_table(spark, tables_dir, "db_orders"), ORDERS_TOPIC, SCHEMA, "orders",
-                            "id", C.ORDERS)
+def encode_order_changes(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Source orders as keyed snapshot envelopes, written to the orders topic in ``topic_dir``."""
+    encoded = C.encode_changes(read_table(spark, tables_dir, "db_orders"), ORDERS_TOPIC, SCHEMA, "orders", "id", C.ORDERS)
+    records = encoded.select("topic", *(F.encode(c, "UTF-8").alias(c) for c in ("key", "value")))
+    write_topic(records, topic_dir or new_run_dir(spark, "encode_order_changes"))
+    return encoded
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tributary.functions.text import decode_utf8 as utf8_text
 from tributary.operators import messages as M
 from tributary.operators.offsets import dense_offsets
+from tributary.session import new_run_dir
 from tributary.sources import log as L
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stored
 
 # Clock of the message jobs: the moment a missing message timestamp takes.
 NOW = "2025-03-06T00:00:00.000000"
@@ -33,9 +34,9 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.decode_messages(_log(spark, tables_dir), NOW)
 
 
-def quarantine_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed records with their error and raw bytes."""
-    return M.quarantine(_log(spark, tables_dir), NOW)
+def quarantine_message_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set malformed records aside in ``out_dir``, with their error and raw bytes."""
+    return stored(M.quarantine(_log(spark, tables_dir), NOW), "quarantine_message_log", out_dir)
 
 
 def valid_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,10 +73,12 @@ def message_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.parse_message_times(_valid(spark, tables_dir)).select(*OUT_KEY, "ts", "skew_ms")
 
 
-def republish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """De-duplicated valid messages as JSON records of a clean three-partition topic."""
+def republish_messages(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Publish de-duplicated valid messages as JSON records of a clean three-partition topic in ``topic_dir``."""
     msgs = _ingested(M.dedupe_retries(_valid(spark, tables_dir)))
-    return M.republish(msgs, "notes.clean", 3)
+    records, path = M.republish(msgs, "notes.clean", 3), topic_dir or new_run_dir(spark, "republish_messages")
+    L.write_topic(records, path)
+    return spark.read.schema(records.schema).parquet(path).select(records.columns)
 
 
 def decode_utf8(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import moderation as M
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stored
 
 
 # Topic the accepted chat messages are published to, and its partition count.
@@ -31,20 +31,31 @@ def _words(spark, d):
     return read_table(spark, d, "word_events").select("seq", "word")
 
 
-def moderate_chat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliverable messages under all rules (snapshot): valid, not blocked, masked."""
-    return M.moderate(_chat(spark, tables_dir), _blocks(spark, tables_dir), _words(spark, tables_dir))
+def moderate_chat(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deliver messages under all rules (snapshot) to ``out_dir``: valid, not blocked, masked."""
+    return stored(M.moderate(_chat(spark, tables_dir), _blocks(spark, tables_dir), _words(spark, tables_dir)), "moderate_chat", out_dir)
 
 
-def moderate_chat_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliverable messages where each rule applies only after its first seq."""
-    return M.moderate(_chat(spark, tables_dir), _blocks(spark, tables_dir), _words(spark, tables_dir),
-                      asof=True)
+def moderate_chat_asof(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deliver messages to ``out_dir`` where each rule applies only after its first seq."""
+    delivered = M.moderate(_chat(spark, tables_dir), _blocks(spark, tables_dir), _words(spark, tables_dir), asof=True)
+    return stored(delivered, "moderate_chat_asof", out_dir)
 
 
-def validate_chat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accept or reject each message and name the failing fields."""
-    return M.validate_chat(_chat(spark, tables_dir))
+def recheck_delivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered live that today's full rules would block or mask differently."""
+    then, now = moderate_chat_asof(spark, tables_dir), moderate_chat(spark, tables_dir)
+    both = then.withColumnRenamed("text", "delivered_text").join(now.select("seq", F.col("text").alias("current_text")), "seq", "left")
+    return (both.where(~F.col("delivered_text").eqNullSafe(F.col("current_text")))
+            .select("seq", "sender", "receiver", F.when(F.col("current_text").isNull(), "blocked").otherwise("words").alias("problem"),
+                    "delivered_text", "current_text"))
+
+
+def validate_chat(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Accept or reject each message, name the failing fields and set the rejected messages aside in ``rejected_dir``."""
+    chat = _chat(spark, tables_dir)
+    stored(chat.where(~M.is_valid_chat()), "validate_chat", rejected_dir)
+    return M.validate_chat(chat)
 
 
 def drop_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,3 +235,10 @@ SELECT c.seq,
 FROM chat_messages c, dict
 WHERE length(c.sender) >= 1 AND length(c.receiver) >= 1 AND length(c.text) >= 1
 """
+
+RECHECKED_MESSAGES_SQL = f"""
+SELECT t.seq, t.sender, t.receiver, CASE WHEN n.seq IS NULL THEN 'blocked' ELSE 'words' END AS problem,
+       t.text AS delivered_text, n.text AS current_text
+FROM ({MODERATED_MESSAGES_ASOF_SQL}) t LEFT JOIN ({MODERATED_MESSAGES_SQL}) n ON n.seq = t.seq
+WHERE n.text IS DISTINCT FROM t.text
+"""
