@@ -110,6 +110,17 @@ def test_decode_errors_and_values(spark):
     assert (rows[9].id, rows[9].text, rows[9].timestamp) == (3, "7", NOW)
 
 
+def test_numbers_as_text_keep_their_spelling(spark):
+    spellings = ["1.50", "1e3", "-0", "1E+2", "123456789012345678901234567890.10"]
+    values = [f'{{"a":[1,"2\\\\"],"text":"x 3","id":4, "text" : {n} ,"timestamp":"5, \\"6"}}' for n in spellings]
+    long_text = "7 words, " * 20_000
+    values += [f'{{"text":1.0,"id":1,"timestamp":"","more":"{long_text}"}}', '{"id":1,"te\\u0078t":2.50,"timestamp":null}',
+               '{"id":1,"text":1.50,"text":"1.5","timestamp":null}']
+    rows = sorted(Msg.decode_messages(log_rows(spark, values), NOW).collect(), key=lambda r: r.offset)
+    assert [r.text for r in rows] == [*spellings, "1.0", "2.50", "1.5"]
+    assert {r.timestamp for r in rows[:5]} == {'5, "6'}
+
+
 def test_encode_then_decode_round_trips(spark):
     values = ['{"id":5,"text":"привет \\"q\\" \\\\ \\n","timestamp":"2025-02-03T00:00:00"}',
               '{"id":null,"text":null,"timestamp":"x"}']
@@ -272,3 +283,31 @@ def test_reconciliation_diff_turns_the_rebuilt_table_into_the_dump(spark):
         back = C.apply_diff(rebuilt, diff, "id", list(C.USERS))
         assert back.count() == dump.count()
         assert back.exceptAll(dump).count() == 0 and dump.exceptAll(back).count() == 0
+
+
+def test_loading_orders_applies_the_rules_of_the_table(spark, scratch):
+    date = dt.datetime(2025, 1, 1)
+    rows = [(1, 7, "pen", 1, date), (2, 8, "p" * 101, 1, None), (3, None, "é" * 100, None, None), (4, 7, "p" * 101, 2, date),
+            (5, 7, None, 3, None)]
+    inserts = spark.createDataFrame(rows, "old_id long, user_id long, product_name string, quantity int, order_date timestamp_ntz")
+    users = spark.createDataFrame([(7,), (7,), (9,), (None,)], "id long")
+    got = {r.old_id: r for r in C.load_orders(inserts, users, "2025-03-06 00:00:00", ["old_id"], f"{scratch}/shop").collect()}
+    assert [got[i].id for i in range(1, 6)] == [1, None, 2, None, 3]
+    assert [got[i].problem for i in range(1, 6)] == [None, "unknown_user", None, "too_long_product_name", None]
+    now = dt.datetime(2025, 3, 6)
+    assert [got[i].order_date for i in range(1, 6)] == [date, now, now, date, now]
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/shop/orders").collect()) == [1, 2, 3]
+    assert sorted(r.old_id for r in spark.read.parquet(f"{scratch}/shop/rejected_orders").collect()) == [2, 4]
+
+
+def test_a_table_is_read_in_ranges_that_cover_every_row_once(spark, scratch):
+    from tributary.sources.tables import key_ranges, read_in_ranges
+    spark.range(1000).selectExpr("if(id % 100 = 0, null, id * id) as id").write.parquet(f"{scratch}/t")
+    table = spark.read.parquet(f"{scratch}/t")
+    sizes = [table.where(c).count() for c in key_ranges(table, "id", 4)]
+    assert len(sizes) == 4 and sum(sizes) == 1000 and min(sizes) > 200
+    parts = read_in_ranges(table, "id", 4)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 4 and "GreaterThanOrEqual(id" in plan
+    assert parts.exceptAll(table).count() == 0 and parts.count() == 1000
+    assert key_ranges(table.where("false"), "id", 4) == ["true"] == key_ranges(table, "id", 1)

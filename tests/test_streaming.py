@@ -232,6 +232,35 @@ def test_streams_lose_nothing_when_each_partition_is_a_file(spark, scratch, orde
     assert every.exceptAll(kept.select(*message).distinct()).count() == 0
 
 
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [2, 0, 3, 1]])
+def test_each_window_is_emitted_once_and_not_too_early(spark, scratch, order):
+    src, data, work = data_dir("sf0.01"), os.path.join(scratch, "data"), os.path.join(scratch, "work")
+    os.makedirs(data)
+    want = streams.change_counts_stream(spark, src)
+    window = ["table_name", "window_start", "kind"]
+    emitted = []
+    for place, part in enumerate(order):
+        # Four pieces of each partition: by offset, with the smaller topic cut at the same shares.
+        bounds = {"users": [-1, 125, 250, 375, 10 ** 9], "orders": [-1, 700, 1400, 2100, 10 ** 9], "audit_log": [-1, 0, 1, 2, 10 ** 9]}
+        table = pq.read_table(os.path.join(src, "change_log.parquet"))
+        mask = None
+        for name, cuts in bounds.items():
+            hit = pc.and_(pc.equal(table["topic"], f"shopdb.public.{name}"),
+                          pc.and_(pc.greater_equal(table["offset"], cuts[part]), pc.less(table["offset"], cuts[part + 1])))
+            mask = hit if mask is None else pc.or_(mask, hit)
+        path = os.path.join(data, f"change_log-{place}.parquet")
+        pq.write_table(table.filter(mask), path)
+        os.utime(path, (1_700_000_000 + 10 * place,) * 2)
+        got = streams.change_counts_stream(spark, data, work, 1)
+        closed = spark.read.parquet(os.path.join(work, "closed")).drop("batch")
+        assert closed.count() == closed.select(*window).distinct().count()
+        # What has been emitted is final.
+        assert closed.exceptAll(want).count() == 0
+        emitted.append(closed.count())
+    assert same_rows(got, want) and 0 < emitted[-1] < want.count()
+    assert order[0] == 0 or emitted[0] == 0
+
+
 def test_moderation_does_not_depend_on_files(spark, scratch):
     src = data_dir("sf0.01")
     want = moderation.moderate_chat_asof(spark, src)

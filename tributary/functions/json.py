@@ -49,6 +49,9 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(_OBJECT_START)
 
 
-def json_kind(variant_field: Column) -> Column:
-    """Type name of a variant value: BIGINT, STRING, VOID (JSON null), OBJECT<..>, ..."""
-    return F.schema_of_variant(variant_field)
+def numbers_as_strings(text: Column) -> Column:
+    """Strict JSON text with every number put in quotes, so that a parser keeps ``1.50`` or ``1e3`` as written.
+
+    Each match goes on where the last one ended and steps over whole strings, so digits inside them stay.
+    """
+    return F.regexp_replace(text, r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')

@@ -16,6 +16,7 @@ from tributary.functions.text import decode_utf8
 from tributary.functions.time import ntz_from_micros, ntz_micros
 from tributary.operators.evaluation import evaluate_once
 from tributary.operators.offsets import dense_offsets
+from tributary.session import new_run_dir, reliable
 
 ENVELOPE = T.StructType([T.StructField("payload", T.StructType([
     T.StructField("before", T.StringType()),
@@ -35,6 +36,8 @@ ROW_KINDS = list(KINDS.values())
 
 # Table shapes: field name -> Spark type; times are epoch microseconds on the wire.
 USERS = {"name": "string", "email": "string", "created_at": "timestamp_ntz"}
+# Longest text that the source's columns take, in code points.
+MAX_NAME = 100
 ORDERS = {"user_id": "bigint", "product_name": "string", "quantity": "int", "order_date": "timestamp_ntz"}
 
 
@@ -141,11 +144,21 @@ def apply_changes(typed: DataFrame, fields: list[str], key: str = "id", base: Da
     return last.where(F.col("r.op") != "d").select(key, *[F.col(f"r.`{k}`").alias(k) for k in fields])
 
 
+# A foreign key that very many rows share spreads over this many tasks.
+KEY_PARTS = 16
+
+
+def _parted(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides of a foreign-key join and its condition; the parent's keys, and nothing else of it, go to every part."""
+    rows = child.withColumn("_part", F.pmod(F.xxhash64(*child.columns), F.lit(KEY_PARTS)))
+    keys = parent.select(F.col(pk).alias("_pk"), F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("_pk_part"))
+    return rows, keys, (F.col(fk) == F.col("_pk")) & (F.col("_part") == F.col("_pk_part"))
+
+
 def find_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """Child rows whose non-null foreign key matches no parent key."""
-    c = child.where(F.col(fk).isNotNull())
-    p = parent.select(F.col(pk).alias("_pk"))
-    return c.join(p, c[fk] == p["_pk"], "left_anti")
+    rows, keys, same = _parted(child.where(F.col(fk).isNotNull()), parent, fk, pk)
+    return rows.join(keys, same, "left_anti").drop("_part")
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -183,14 +196,39 @@ def check_constraints(df: DataFrame, table: str, key: str, max_lengths: dict[str
 
 
 def fill_defaults(rows: DataFrame, id_start: Column, now: str, order_by: list[str],
-                  key: str = "id") -> DataFrame:
-    """Give inserted rows serial ids from ``id_start`` in ``order_by`` order and ``now`` as time.
+                  key: str = "id", time_column: str = "created_at") -> DataFrame:
+    """Give inserted rows serial ids from ``id_start`` in ``order_by`` order and ``now`` where they have no time.
 
     Numbering uses range slices with per-slice starts, never one global window.
     """
     numbered = dense_offsets(rows.withColumn("_all", F.lit(0)), "_all", order_by, out_col="_k")
-    return numbered.withColumn(key, id_start + F.col("_k")).drop("_all", "_k") \
-                   .withColumn("created_at", F.lit(now).cast("timestamp_ntz"))
+    return default_time(numbered.withColumn(key, id_start + F.col("_k")).drop("_all", "_k"), now, time_column)
+
+
+def default_time(rows: DataFrame, now: str, time_column: str) -> DataFrame:
+    """``now`` in ``time_column`` where it is null or the rows lack the column."""
+    default = F.lit(now).cast("timestamp_ntz")
+    return rows.withColumn(time_column, F.coalesce(time_column, default) if time_column in rows.columns else default)
+
+
+def load_orders(inserts: DataFrame, users: DataFrame, now: str, order_by: list[str], out_dir: str | None = None) -> DataFrame:
+    """Load orders without ids into an empty table, under the rules of the shop's database.
+
+    ``problem`` names why an insert is rejected: ``unknown_user`` (a user id that ``users`` lacks), else
+    ``too_long_product_name``.  Accepted orders get ids 1, 2, 3 ... in ``order_by`` order.  A missing
+    order date becomes ``now``.  ``out_dir`` (a fresh folder if none is given) gets the tables ``orders`` and
+    ``rejected_orders``.
+    """
+    rows, keys, same = _parted(inserts, users.select("id").distinct(), "user_id", "id")
+    problem = (F.when(F.col("user_id").isNotNull() & F.col("_pk").isNull(), F.lit("unknown_user"))
+               .when(F.char_length("product_name") > MAX_NAME, F.lit("too_long_product_name")))
+    checked = reliable(rows.join(keys, same, "left").select(*inserts.columns, problem.alias("problem")))
+    accepted = fill_defaults(checked.where(F.col("problem").isNull()), F.lit(1).cast("bigint"), now, order_by, time_column="order_date")
+    rejected = default_time(checked.where(F.col("problem").isNotNull()), now, "order_date")
+    out_dir = out_dir or new_run_dir(inserts.sparkSession, "load_orders")
+    accepted.select("id", *ORDERS).write.parquet(f"{out_dir}/orders")
+    rejected.write.parquet(f"{out_dir}/rejected_orders")
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def history(typed: DataFrame, fields: dict[str, str], key: str = "id") -> DataFrame:

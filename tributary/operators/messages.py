@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.json import is_json_object, is_strict_json
+from tributary.functions.json import is_json_object, is_strict_json, numbers_as_strings
 from tributary.functions.render import message_line
 from tributary.functions.text import decode_utf8
 from tributary.functions.time import parse_iso_utc
@@ -37,7 +37,8 @@ def decode_records(records: DataFrame, now: str) -> DataFrame:
     Adds ``error`` (first of null_value, bad_utf8, bad_json, not_object,
     missing_key, wrong_type), ``id``, ``text``, ``original_timestamp`` and
     ``timestamp_text`` (the original, or ``now`` when null or empty).  A
-    repeated key takes its last value; extra keys are ignored.
+    number as text keeps its JSON spelling.  A repeated key takes its last
+    value; extra keys are ignored.
     """
     # Variant parsing keeps the last of repeated keys instead of failing.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -55,6 +56,9 @@ def decode_records(records: DataFrame, now: str) -> DataFrame:
              .when(~(id_ok & text_ok & ts_ok), F.lit("wrong_type")))
     ok = F.col("error").isNull()
     orig_ts = F.try_variant_get(F.col("_parsed"), "$.timestamp", "string")
+    # Numbers are rare as text: only such records are parsed again, for the number as it is written.
+    spelled = F.try_variant_get(F.try_parse_json(numbers_as_strings(F.col("_text"))), "$.text", "string")
+    message = F.when(kinds["text"].isin("STRING", "VOID"), F.try_variant_get(F.col("_parsed"), "$.text", "string")).otherwise(spelled)
     # Both parses run once per record although later steps filter on the error.
     checked = evaluate_once(records.withColumn("_text", text),
                             _parsed=F.try_parse_json(F.col("_text")),
@@ -62,7 +66,7 @@ def decode_records(records: DataFrame, now: str) -> DataFrame:
     return (checked
             .withColumn("error", error)
             .withColumn("id", F.when(ok, F.try_variant_get(F.col("_parsed"), "$.id", "bigint")))
-            .withColumn("text", F.when(ok, F.try_variant_get(F.col("_parsed"), "$.text", "string")))
+            .withColumn("text", F.when(ok, message))
             .withColumn("original_timestamp", F.when(ok, orig_ts))
             .withColumn("timestamp_text", F.when(ok, default_timestamp(F.col("original_timestamp"), now)))
             .drop("_text", "_parsed", "_strict"))

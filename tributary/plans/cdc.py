@@ -12,7 +12,7 @@ from tributary.operators.evaluation import spread
 from tributary.operators.history import daily_balance, join_version_at
 from tributary.session import new_run_dir
 from tributary.sources.log import place_changes, write_log, write_topic
-from tributary.sources.tables import LOG_SCHEMA, read_table, stored
+from tributary.sources.tables import LOG_SCHEMA, read_in_ranges, read_table, stored
 
 SCHEMA = "public"
 TABLES = ["users", "orders"]
@@ -170,9 +170,9 @@ def reconcile_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.diff_snapshots(_current_orders(spark, tables_dir), new, "id", list(C.ORDERS))
 
 
-def snapshot_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every source user once as a snapshot-read change."""
-    return C.snapshot_changes(read_table(spark, tables_dir, "db_users"), USERS_TOPIC, "id", list(C.USERS))
+def snapshot_users(spark: SparkSession, tables_dir: str, ranges: int = 8) -> DataFrame:
+    """Every source user once as a snapshot-read change; the table is read in parallel ranges of id."""
+    return C.snapshot_changes(read_in_ranges(read_table(spark, tables_dir, "db_users"), "id", ranges), USERS_TOPIC, "id", list(C.USERS))
 
 
 def encode_order_changes(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:

@@ -18,8 +18,9 @@ from tributary.sources.tables import read_table
 from tributary.streaming import cdc as SC
 from tributary.streaming import messages as SM
 from tributary.streaming import moderation as SMod
-from tributary.streaming.common import read_batches, run_available, table_stream
+from tributary.streaming.common import read_batches, run_available, table_files, table_stream
 from tributary.streaming.drift import watch_orders
+from tributary.streaming.windows import ClosingWindows
 
 NOW = "2025-03-06T00:00:00.000000"
 # Files that one micro-batch reads at most.
@@ -137,12 +138,13 @@ def message_positions(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def change_counts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                          max_files: int = MAX_FILES) -> DataFrame:
-    """Hourly change counts per table and kind, maintained from the change stream."""
+    """Hourly change counts per table and kind: closed hours as they were emitted, and the open ones as they stand."""
     work = work_dir or new_run_dir(spark, "change_counts_stream")
-    writer, table_dir = SC.window_count_stream(table_stream(spark, tables_dir, "change_log", max_files),
-                                               SCHEMA, TABLES, work)
-    run_available(writer)
-    return SC.window_totals(spark, table_dir)
+    partitions = (table_files(spark, tables_dir, "change_log").groupBy("topic", "partition")
+                  .agg(F.min("offset").alias("first_offset")))
+    windows = ClosingWindows(spark, partitions, SCHEMA, TABLES, work)
+    windows.run(table_stream(spark, tables_dir, "change_log", max_files))
+    return windows.totals()
 
 
 def ingest_message_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

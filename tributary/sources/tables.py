@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.session import new_run_dir
@@ -80,10 +83,20 @@ def stored(table: DataFrame, job: str, path: str | None = None) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the parquet files under ``path`` as a stream with the table's fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+def key_ranges(table: DataFrame, key: str, ranges: int) -> list[str]:
+    """Conditions that put each row of ``table`` into one of at most ``ranges`` ranges of ``key`` of about equal size.
+
+    Null keys are in the first.  They also serve as the ``predicates`` of ``spark.read.jdbc``, which then
+    reads a database table over that many connections.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(table.agg(F.percentile_approx(key, shares)).first()[0] or [])) if shares else []
+    if not cuts:
+        return ["true"]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:], strict=False)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+
+def read_in_ranges(table: DataFrame, key: str, ranges: int = 8) -> DataFrame:
+    """All rows of ``table``, read in parallel ranges of the integer ``key``; each reads only the files that can hold it."""
+    return reduce(DataFrame.unionByName, [table.where(condition) for condition in key_ranges(table, key, ranges)])

@@ -1,4 +1,4 @@
-"""Streaming change capture: classified change stream, incremental table merge, windowed counts."""
+"""Streaming change capture: classified change stream and incremental table merge."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import cdc as C
 from tributary.operators.evaluation import spread
-from tributary.operators.metrics import window_counts
-from tributary.streaming.common import read_batches, version_path, write_batch
+from tributary.streaming.common import version_path
 
 CHANGE_COLUMNS = ["topic", "partition", "offset", "op", "kind", "before", "after", "lsn", "ts_ms"]
 
@@ -130,26 +129,3 @@ def current_table(spark: SparkSession, state_dir: str, fields: list[str]) -> Dat
     data = (spark.read.schema(_state_schema(fields)).option("basePath", f"{state_dir}/data")
             .parquet(*[r["p"] for r in live]))
     return data.where(F.col("op") != "d").select("id", *fields)
-
-
-COUNT_SCHEMA = "table_name string, window_start timestamp, kind string, count bigint"
-
-
-def window_count_stream(log: DataFrame, schema: str, tables: list[str], work_dir: str):
-    """Hourly counts per table and kind: each batch stores its own counts, and :func:`window_totals` adds them up.
-
-    No window closes to late records, so files may arrive in any order.
-    """
-    counts_dir = f"{work_dir}/counts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(window_counts(C.classified(batch), schema, tables), counts_dir, batch_id)
-
-    writer = log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
-    return writer, counts_dir
-
-
-def window_totals(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """Every window once, over all batches so far."""
-    return (read_batches(spark, counts_dir, COUNT_SCHEMA).groupBy("table_name", "window_start", "kind")
-            .agg(F.sum("count").alias("count")))
