@@ -15,7 +15,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.batches import slices
@@ -25,6 +25,8 @@ from tributary.sources.tables import read_table
 DATA_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.cdx"
 MAX_ARCHIVE_BYTES = 256 << 20
+# Tasks that may share the pages of one payload.
+PAYLOAD_PARTS = 1024
 RECORD_SCHEMA = ("record_id string, target_uri string, record_type string, refers_to string, "
                  "payload_digest string, payload_bytes long, payload binary")
 
@@ -127,12 +129,16 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     Every task writes its own files under names used once, so a task that runs again leaves the
     archives of the first try aside: only those in the result count.  ``folder`` must be shared.
     """
-    key = F.sha1(F.encode("payload", "utf-8"))
+    key, part = F.sha1(F.encode("payload", "utf-8")).alias("key"), F.pmod(F.xxhash64("id"), F.lit(PAYLOAD_PARTS)).alias("part")
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"),
                         F.coalesce(payload_column, F.lit("")).alias("payload"))
-    repeated = (rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy(key.alias("key"))
-                .agg(F.max("id").alias("latest"), F.count("*").alias("n")).where("n > 1 and latest is not null"))
-    marked = (rows.withColumn("key", key).join(repeated, "key", "left")
+    # The pages of a very common payload, such as the empty one, are dealt into parts, and only digests and the
+    # largest ids of the parts meet in one place.
+    parts = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy(key, part).agg(F.max("id").alias("latest"), F.count("*").alias("n"))
+    same = Window.partitionBy("key")
+    repeated = (parts.select("key", "part", F.max("latest").over(same).alias("latest"), F.sum("n").over(same).alias("n"))
+                .where("n > 1 and latest is not null").drop("n"))
+    marked = (rows.select("*", key, part).join(repeated, ["key", "part"], "left")
               .select(F.col("id").cast("string").alias("id"), "url", "payload",
                       F.when(~F.col("latest").eqNullSafe(F.col("id")), F.col("latest")).cast("string").alias("refers_to")))
 
