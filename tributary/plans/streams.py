@@ -140,8 +140,9 @@ def change_counts_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
                          max_files: int = MAX_FILES) -> DataFrame:
     """Hourly change counts per table and kind: closed hours as they were emitted, and the open ones as they stand."""
     work = work_dir or new_run_dir(spark, "change_counts_stream")
-    partitions = (table_files(spark, tables_dir, "change_log").groupBy("topic", "partition")
-                  .agg(F.min("offset").alias("first_offset")))
+    # A partition begins at offset 0, also while the files with its first records are still to come.
+    partitions = (table_files(spark, tables_dir, "change_log").select("topic", "partition").distinct()
+                  .withColumn("first_offset", F.lit(0).cast("long")))
     windows = ClosingWindows(spark, partitions, SCHEMA, TABLES, work)
     windows.run(table_stream(spark, tables_dir, "change_log", max_files))
     return windows.totals()

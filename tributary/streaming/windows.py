@@ -19,7 +19,7 @@ WINDOW = ["table_name", "window_start", "kind"]
 COUNT_SCHEMA = "table_name string, window_start timestamp, kind string, count bigint"
 RANGE_SCHEMA = "topic string, partition int, first bigint, next bigint, micros bigint"
 HOUR_MICROS = 3_600_000_000
-# Offsets are joined to ranges in blocks of this length, so one partition of the log spreads over many tasks.
+# Offsets are joined into ranges in blocks of this length, so one partition of the log spreads over many tasks.
 BLOCK = 1 << 16
 
 
