@@ -52,6 +52,7 @@ def stored(spark, tmp_path_factory):
     "blocklist_table_stream",
     "change_counts_stream",
     "dedupe_message_retries_stream",
+    "ingest_message_log",
 ])
 def test_table_stored_as_a_folder(spark, stored, job):
     got, want = (sorted(spark_rows(getattr(streams, job)(spark, path))[1], key=repr) for path in stored)
