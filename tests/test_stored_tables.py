@@ -54,6 +54,7 @@ def stored(spark, tmp_path_factory):
     "dedupe_message_retries_stream",
     "ingest_message_log",
     "cdc_incremental_merge",
+    "message_batch_consumer",
 ])
 def test_table_stored_as_a_folder(spark, stored, job):
     got, want = (sorted(spark_rows(getattr(streams, job)(spark, path))[1], key=repr) for path in stored)
