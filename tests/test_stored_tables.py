@@ -55,6 +55,7 @@ def stored(spark, tmp_path_factory):
     "ingest_message_log",
     "cdc_incremental_merge",
     "message_batch_consumer",
+    "message_positions",
 ])
 def test_table_stored_as_a_folder(spark, stored, job):
     got, want = (sorted(spark_rows(getattr(streams, job)(spark, path))[1], key=repr) for path in stored)
