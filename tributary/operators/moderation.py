@@ -3,8 +3,9 @@
 Rules are joined to messages, never looked up per row.  Block rules stay a
 table of (user, blocked_user) pairs, so Catalyst and adaptive execution pick
 the join strategy and split skewed pairs.  The banned-word dictionary is one
-global, ordered list; a size check decides whether it travels inside the plan
-as one value or is matched against the texts with an equi-join.
+global, ordered list; a size check decides whether it travels to the tasks
+as one value or is matched against the texts with an equi-join.  Either way a
+text meets only the words that share their first characters with it.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.text import censor_text_with, count_occurrences, filled
+from tributary.functions.text import censor_text, censor_text_with, count_occurrences, filled, word_finder
 from tributary.operators.evaluation import evaluate_once, spread
 
 CHAT_FIELDS = ("sender", "receiver", "text")
 
-# The inline dictionary is embedded in every task of the plan; beyond this
-# many bytes of words the join-based path is used instead.
+# The inline dictionary travels to every task; beyond this many bytes of
+# words the join-based path is used instead.
 INLINE_DICTIONARY_MAX_BYTES = 1 << 20
 INLINE_DICTIONARY_MAX_WORDS = 50_000
 
@@ -112,11 +113,15 @@ class Dictionary:
     words: DataFrame          # word, first_seq
     inline: bool
 
-    def ordered(self) -> Column:
-        """The whole dictionary as one ordered array, computed once per query."""
-        arr = self.words.agg(F.sort_array(F.collect_list(_entry(F.col("word"), F.col("first_seq")))))
-        return F.coalesce(arr.scalar(), F.array().cast(
-            "array<struct<neg_len:int,word:string,first_seq:bigint,stars:string>>"))
+    def held_by(self, text: Column, seq: Column | None = None) -> Column:
+        """The words that ``text`` holds, in the order of masking; with ``seq``, only words in force then.
+
+        Words that contain ``*`` may appear by masking others, so they come along wherever a ``*`` may stand.
+        """
+        ordered = (self.words.orderBy(-F.char_length("word"), "word")
+                   .select(F.col("word").cast("binary"), "first_seq").collect())
+        find = F.udf(word_finder([(bytes(word), first_seq) for word, first_seq in ordered]), "array<binary>", useArrow=True)
+        return find(text.cast("binary"), F.lit(None).cast("long") if seq is None else seq).cast("array<string>")
 
 
 def banned_dictionary(words: DataFrame, max_bytes: int = INLINE_DICTIONARY_MAX_BYTES,
@@ -185,12 +190,10 @@ def censor(msgs: DataFrame, dictionary: Dictionary, asof: bool = False,
     With ``only``, rows failing that condition get a null ``out_col`` and
     cost no masking work.
     """
-    in_force = (lambda e: e["first_seq"] < F.col("seq")) if asof else None
     if dictionary.inline:
-        masked = censor_text_with(F.col("text"), F.col("_dict"), in_force)
-        return (msgs.withColumn("_dict", dictionary.ordered())
-                .withColumn(out_col, masked if only is None else F.when(only, masked))
-                .drop("_dict"))
+        text = F.col("text") if only is None else F.when(only, F.col("text"))
+        held = dictionary.held_by(text, F.col("seq") if asof else None)
+        return msgs.withColumn("_words", held).withColumn(out_col, censor_text(text, F.col("_words"))).drop("_words")
     todo = msgs.where(F.col("text").isNotNull())
     if only is not None:
         todo = todo.where(only)
@@ -209,17 +212,13 @@ def censor(msgs: DataFrame, dictionary: Dictionary, asof: bool = False,
 def word_matches(msgs: DataFrame, dictionary: Dictionary) -> DataFrame:
     """(seq, word, occurrences) for every dictionary word found in a message's text."""
     if dictionary.inline:
-        found = F.filter(F.col("_dict"), lambda e: F.instr(F.col("text"), e["word"]) > 0)
-        pairs = msgs.select("seq", "text", dictionary.ordered().alias("_dict")).select(
-            "seq", "text", F.explode(found).alias("e")).select(
-            "seq", "text", F.col("e.word").alias("word"))
+        pairs = msgs.select("seq", "text", F.explode(dictionary.held_by(F.col("text"))).alias("word"))
     else:
         cand = _candidates(msgs.where(F.col("text").isNotNull()), dictionary, False)
         pairs = (msgs.select("seq", "text").join(cand, "seq")
                  .select("seq", "text", F.explode("_words").alias("e"))
-                 .select("seq", "text", F.col("e.word").alias("word"))
-                 .where(F.instr(F.col("text"), F.col("word")) > 0))
-    return pairs.select("seq", "word", count_occurrences(F.col("text"), F.col("word")).alias("occurrences"))
+                 .select("seq", "text", F.col("e.word").alias("word")))
+    return pairs.where(F.instr(F.col("text"), F.col("word")) > 0).select("seq", "word", count_occurrences(F.col("text"), F.col("word")).alias("occurrences"))
 
 
 def censor_messages(chat: DataFrame, words: DataFrame) -> DataFrame:
