@@ -32,6 +32,7 @@ def tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, rows", [
     (moderation.censor_messages, MESSAGES),
     (moderation.recheck_delivered_messages, 0),
+    (moderation.moderate_chat, MESSAGES),
 ])
 def test_many_banned_words(spark, tables, job, rows):
     start = time.monotonic()
