@@ -33,6 +33,7 @@ def tables(spark, tmp_path_factory):
     (moderation.censor_messages, MESSAGES),
     (moderation.recheck_delivered_messages, 0),
     (moderation.moderate_chat, MESSAGES),
+    (chat.banned_word_hits, WORDS),
 ])
 def test_many_banned_words(spark, tables, job, rows):
     start = time.monotonic()
