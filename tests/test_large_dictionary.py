@@ -34,6 +34,7 @@ def tables(spark, tmp_path_factory):
     (moderation.recheck_delivered_messages, 0),
     (moderation.moderate_chat, MESSAGES),
     (chat.banned_word_hits, WORDS),
+    (moderation.moderate_chat_asof, MESSAGES),
 ])
 def test_many_banned_words(spark, tables, job, rows):
     start = time.monotonic()
