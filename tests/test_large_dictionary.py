@@ -36,6 +36,7 @@ def tables(spark, tmp_path_factory):
     (chat.banned_word_hits, WORDS),
     (moderation.moderate_chat_asof, MESSAGES),
     (chat.moderation_daily_stats, 1),
+    (moderation.moderation_outcomes, MESSAGES),
 ])
 def test_many_banned_words(spark, tables, job, rows):
     start = time.monotonic()
