@@ -37,6 +37,7 @@ def tables(spark, tmp_path_factory):
     (moderation.moderate_chat_asof, MESSAGES),
     (chat.moderation_daily_stats, 1),
     (moderation.moderation_outcomes, MESSAGES),
+    (moderation.render_moderation_log, MESSAGES),
 ])
 def test_many_banned_words(spark, tables, job, rows):
     start = time.monotonic()
