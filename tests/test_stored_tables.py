@@ -58,6 +58,7 @@ def stored(spark, tmp_path_factory):
     "message_positions",
     "reconcile_orders_stream",
     "moderation_audit_stream",
+    "moderate_chat_stream",
 ])
 def test_table_stored_as_a_folder(spark, stored, job):
     got, want = (sorted(spark_rows(getattr(streams, job)(spark, path))[1], key=repr) for path in stored)
