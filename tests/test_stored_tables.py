@@ -59,6 +59,7 @@ def stored(spark, tmp_path_factory):
     "reconcile_orders_stream",
     "moderation_audit_stream",
     "moderate_chat_stream",
+    "stream_block_filter",
 ])
 def test_table_stored_as_a_folder(spark, stored, job):
     got, want = (sorted(spark_rows(getattr(streams, job)(spark, path))[1], key=repr) for path in stored)
