@@ -8,6 +8,7 @@ import time
 
 import pytest
 
+from tributary.operators.moderation import banned_dictionary, censor
 from tributary.plans import chat, moderation
 from tributary.sources.tables import SCHEMAS
 
@@ -43,3 +44,16 @@ def test_many_banned_words(spark, tables, job, rows):
     start = time.monotonic()
     assert len(job(spark, tables).collect()) == rows
     assert time.monotonic() - start < 20
+
+
+def test_words_within_words(spark):
+    words = ["a", "ab", "abcd", "bc", "b**", "\U0001f600x", "(.", "é", "q" * 40, "q" * 32 + "r"]
+    texts = ["abcd abc ab", "xbcd b**", "\U0001f600\U0001f600x (.) été", "q" * 45, "q" * 33 + "r", "nothing", "b" + "a" * 2, ""]
+    masked = []
+    for text in texts:
+        for word in sorted(words, key=lambda word: (-len(word), word.encode())):
+            text = text.replace(word, "*" * len(word))
+        masked.append(text)
+    dictionary = banned_dictionary(spark.createDataFrame(list(enumerate(words)), "seq long, word string"))
+    rows = censor(spark.createDataFrame(list(enumerate(texts)), "seq long, text string"), dictionary).orderBy("seq").collect()
+    assert [row["text"] for row in rows] == masked

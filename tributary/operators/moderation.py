@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.text import censor_text, censor_text_with, count_occurrences, filled, word_finder
-from tributary.operators.evaluation import evaluate_once, spread
+from tributary.functions.text import censor_text_with, count_occurrences, filled, longest_at_each_place
+from tributary.operators.evaluation import spread
 
 CHAT_FIELDS = ("sender", "receiver", "text")
 
@@ -106,22 +106,69 @@ def _entry(word: Column, first_seq: Column) -> Column:
                     first_seq.alias("first_seq"), F.repeat(F.lit("*"), F.char_length(word)).alias("stars"))
 
 
+# A word is matched to texts on its first ANCHOR code points (all of them
+# when shorter): the longer the anchor, the fewer words share it, so a large
+# dictionary gives each text few candidates.
+ANCHOR = 4
+# An inline dictionary is matched on longer anchors, mostly whole words.
+INLINE_ANCHOR = 32
+# Lists that the words of an inline dictionary are dealt to, so that few anchors share one.
+SLOTS = 1 << 14
+
+
+def _grams(text: Column) -> Column:
+    """Distinct substrings of 1 to ANCHOR code points of ``text``, plus '' for star words."""
+    return F.array_distinct(F.concat(F.array(F.lit("")), *[
+        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) for size in range(1, ANCHOR + 1)]))
+
+
+def _word_gram(word: Column, size: int = ANCHOR) -> Column:
+    # Masking only ever writes '*', so a word without '*' can match only where
+    # its first code points already stood in the original text.  Words
+    # containing '*' may appear after masking and are tried on every text.
+    return F.when(F.instr(word, "*") > 0, F.lit("")).otherwise(F.regexp_extract(word, f"(?s)^.{{1,{size}}}", 0))
+
+
+def _slot(gram: Column) -> Column:
+    return F.pmod(F.hash(gram), F.lit(SLOTS))
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """The distinct banned words with their first seq, plus how to apply them."""
 
     words: DataFrame          # word, first_seq
     inline: bool
-
-    def held_by(self, text: Column, seq: Column | None = None) -> Column:
-        """The words that ``text`` holds, in the order of masking; with ``seq``, only words in force then.
-
-        Words that contain ``*`` may appear by masking others, so they come along wherever a ``*`` may stand.
+    anchors: tuple[int, ...]  # the lengths of the words' anchors
+
+    def slots(self) -> Column:
+        """The whole dictionary as SLOTS lists of words, by the hash of their anchor; computed once per query."""
+        lists = (self.words.groupBy(_slot(_word_gram(F.col("word"), INLINE_ANCHOR)).alias("slot"))
+                 .agg(F.collect_list(_entry(F.col("word"), F.col("first_seq"))).alias("entries")))
+        every = self.words.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
+        ordered = F.sort_array(F.collect_list(F.struct("slot", F.coalesce("entries", F.array()).alias("entries"))))
+        return every.join(lists, "slot", "left").agg(ordered["entries"]).scalar()
+
+    def held_by(self, msgs: DataFrame, asof: bool = False) -> DataFrame:
+        """``msgs`` with ``_words``, the entries of the words that ``text`` holds, in the order of masking.
+
+        The time for a text grows with its length and not with the number of words.  With ``asof``, only words
+        in force at its ``seq`` count.  Words that contain ``*`` may appear by masking others, so they always
+        come along.
         """
-        ordered = (self.words.orderBy(-F.char_length("word"), "word")
-                   .select(F.col("word").cast("binary"), "first_seq").collect())
-        find = F.udf(word_finder([(bytes(word), first_seq) for word, first_seq in ordered]), "array<binary>", useArrow=True)
-        return find(text.cast("binary"), F.lit(None).cast("long") if seq is None else seq).cast("array<string>")
+        text = F.col("text")
+        anchors = [row[0] for row in self.words.select(_word_gram(F.col("word"), INLINE_ANCHOR)).distinct().collect() if row[0]]
+        longest = F.array_distinct(F.regexp_extract_all(text, F.lit(longest_at_each_place(anchors)), 1))
+        # The shorter anchors at a place begin the longest one.
+        slots = F.flatten(F.transform(longest, lambda anchor: F.array(*[
+            _slot(F.substring(anchor, 1, size)) for size in self.anchors])))
+        slots = F.array_distinct(F.concat(F.array(_slot(F.lit(""))), slots))
+        near = F.flatten(F.transform(slots, lambda slot: F.get(F.col("_slots"), slot)))
+        held = F.filter(near, lambda e: (F.instr(text, e["word"]) > 0) | (F.instr(e["word"], "*") > 0))
+        if asof:
+            held = F.filter(held, lambda e: e["first_seq"] < F.col("seq"))
+        return (msgs.withColumn("_slots", self.slots())
+                .withColumn("_words", F.sort_array(held)).drop("_slots"))
 
 
 def banned_dictionary(words: DataFrame, max_bytes: int = INLINE_DICTIONARY_MAX_BYTES,
@@ -134,47 +181,15 @@ def banned_dictionary(words: DataFrame, max_bytes: int = INLINE_DICTIONARY_MAX_B
     dictionary = (words.where(filled(F.col("word")))
                   .groupBy("word").agg(F.min("seq").alias("first_seq")))
     stats = dictionary.agg(F.count(F.lit(1)).alias("n"),
-                           F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("b")).first()
+                           F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("b"),
+                           F.collect_set(F.char_length(_word_gram(F.col("word"), INLINE_ANCHOR))).alias("anchors")).first()
     inline = stats["n"] <= max_words and stats["b"] <= max_bytes
-    return Dictionary(dictionary, inline)
-
-
-# A word is matched to texts on its first ANCHOR code points (all of them
-# when shorter): the longer the anchor, the fewer words share it, so a large
-# dictionary gives each text few candidates.
-ANCHOR = 4
-
-
-def _grams(chars: Column) -> Column:
-    """Distinct substrings of 1 to ANCHOR code points of a text given as its code points,
-    plus '' for star words."""
-    n = F.size(chars)
-    parts = [chars]
-    for k in range(2, ANCHOR + 1):
-        starts = F.sequence(F.lit(1), F.greatest(n - (k - 1), F.lit(1)))
-        parts.append(F.when(n >= k, F.transform(starts, _gram_at(chars, k))).otherwise(F.array()))
-    return F.array_distinct(F.concat(*parts, F.array(F.lit(""))))
-
-
-def _gram_at(chars: Column, k: int):
-    """The function from a 1-based start position to the k code points from there."""
-    return lambda i: F.concat(*[F.element_at(chars, i + j) for j in range(k)])
-
-
-def _word_gram(word: Column) -> Column:
-    # Masking only ever writes '*', so a word without '*' can match only where
-    # its first code points already stood in the original text.  Words
-    # containing '*' may appear after masking and are tried on every text.
-    return F.when(F.instr(word, "*") > 0, F.lit("")).otherwise(F.substring(word, 1, ANCHOR))
+    return Dictionary(dictionary, inline, tuple(sorted(set(stats["anchors"]) - {0})))
 
 
 def _candidates(msgs: DataFrame, dictionary: Dictionary, asof: bool) -> DataFrame:
     """(seq, ordered candidate words) by an equi-join on text grams; exact superset of matches."""
-    # The code points are split once per text; the gram lambda reads them
-    # from that column, so a text of n code points costs O(n), not O(n^2).
-    chars = evaluate_once(msgs.select("seq", "text"),
-                          _chars=F.regexp_extract_all(F.col("text"), F.lit("(?s)."), 0))
-    grams = chars.select("seq", F.explode(_grams(F.col("_chars"))).alias("gram"))
+    grams = msgs.select("seq", F.explode(_grams(F.col("text"))).alias("gram"))
     words = dictionary.words.select("word", "first_seq", _word_gram(F.col("word")).alias("gram"))
     cand = grams.join(words, "gram")
     if asof:
@@ -191,9 +206,9 @@ def censor(msgs: DataFrame, dictionary: Dictionary, asof: bool = False,
     cost no masking work.
     """
     if dictionary.inline:
-        text = F.col("text") if only is None else F.when(only, F.col("text"))
-        held = dictionary.held_by(text, F.col("seq") if asof else None)
-        return msgs.withColumn("_words", held).withColumn(out_col, censor_text(text, F.col("_words"))).drop("_words")
+        masked = censor_text_with(F.col("text"), F.col("_words"))
+        return (dictionary.held_by(msgs, asof)
+                .withColumn(out_col, masked if only is None else F.when(only, masked)).drop("_words"))
     todo = msgs.where(F.col("text").isNotNull())
     if only is not None:
         todo = todo.where(only)
@@ -212,13 +227,16 @@ def censor(msgs: DataFrame, dictionary: Dictionary, asof: bool = False,
 def word_matches(msgs: DataFrame, dictionary: Dictionary) -> DataFrame:
     """(seq, word, occurrences) for every dictionary word found in a message's text."""
     if dictionary.inline:
-        pairs = msgs.select("seq", "text", F.explode(dictionary.held_by(F.col("text"))).alias("word"))
+        pairs = (dictionary.held_by(msgs.select("seq", "text"))
+                 # Outer, as a plain explode first filters on the size and so searches each text again.
+                 .select("seq", "text", F.explode_outer("_words.word").alias("word")))
     else:
         cand = _candidates(msgs.where(F.col("text").isNotNull()), dictionary, False)
         pairs = (msgs.select("seq", "text").join(cand, "seq")
                  .select("seq", "text", F.explode("_words").alias("e"))
                  .select("seq", "text", F.col("e.word").alias("word")))
-    return pairs.where(F.instr(F.col("text"), F.col("word")) > 0).select("seq", "word", count_occurrences(F.col("text"), F.col("word")).alias("occurrences"))
+    return (pairs.where(F.instr(F.col("text"), F.col("word")) > 0)
+            .select("seq", "word", count_occurrences(F.col("text"), F.col("word")).alias("occurrences")))
 
 
 def censor_messages(chat: DataFrame, words: DataFrame) -> DataFrame:
