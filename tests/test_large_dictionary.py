@@ -4,10 +4,12 @@ The messages and words are made up for these tests.
 """
 
 import datetime as dt
+import re
 import time
 
 import pytest
 
+from tributary.functions.text import longest_at_each_place, shared_beginnings
 from tributary.operators.moderation import banned_dictionary, censor
 from tributary.plans import chat, moderation
 from tributary.sources.tables import SCHEMAS
@@ -57,3 +59,16 @@ def test_words_within_words(spark):
     dictionary = banned_dictionary(spark.createDataFrame(list(enumerate(words)), "seq long, word string"))
     rows = censor(spark.createDataFrame(list(enumerate(texts)), "seq long, text string"), dictionary).orderBy("seq").collect()
     assert [row["text"] for row in rows] == masked
+
+
+def test_words_by_their_beginnings():
+    words = ["ab", "abc", "abd", "abde", "x", "yy"]
+    assert shared_beginnings(words, 2) == {"ab": ["ab"], "abc": ["abc"], "abd": ["abd", "abde"], "x": ["x"], "y": ["yy"]}
+    assert shared_beginnings(["a" * 40, "a" * 41], 1, 32) == {"a" * 32: ["a" * 40, "a" * 41]}
+
+
+def test_search_for_many_words_stays_short():
+    beginnings = shared_beginnings([f"weed{i:05}" for i in range(WORDS)], 16)
+    pattern = longest_at_each_place(beginnings)
+    assert re.findall(pattern, "pull weed01234 and weed9") == ["weed0123"]
+    assert len(pattern.encode()) < WORDS

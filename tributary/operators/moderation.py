@@ -10,12 +10,13 @@ text meets only the words that share their first characters with it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.text import censor_text_with, count_occurrences, filled, longest_at_each_place
+from tributary.functions.text import censor_text_with, count_occurrences, filled, longest_at_each_place, shared_beginnings
 from tributary.operators.evaluation import spread
 
 CHAT_FIELDS = ("sender", "receiver", "text")
@@ -110,9 +111,9 @@ def _entry(word: Column, first_seq: Column) -> Column:
 # when shorter): the longer the anchor, the fewer words share it, so a large
 # dictionary gives each text few candidates.
 ANCHOR = 4
-# An inline dictionary is matched on longer anchors, mostly whole words.
-INLINE_ANCHOR = 32
-# Lists that the words of an inline dictionary are dealt to, so that few anchors share one.
+# An inline dictionary is matched on beginnings that at most so many words share.
+WORDS_A_BEGINNING = 4
+# Lists that the words of an inline dictionary are dealt to, so that few beginnings share one.
 SLOTS = 1 << 14
 
 
@@ -122,11 +123,11 @@ def _grams(text: Column) -> Column:
         F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) for size in range(1, ANCHOR + 1)]))
 
 
-def _word_gram(word: Column, size: int = ANCHOR) -> Column:
+def _word_gram(word: Column) -> Column:
     # Masking only ever writes '*', so a word without '*' can match only where
     # its first code points already stood in the original text.  Words
     # containing '*' may appear after masking and are tried on every text.
-    return F.when(F.instr(word, "*") > 0, F.lit("")).otherwise(F.regexp_extract(word, f"(?s)^.{{1,{size}}}", 0))
+    return F.when(F.instr(word, "*") > 0, F.lit("")).otherwise(F.regexp_extract(word, f"(?s)^.{{1,{ANCHOR}}}", 0))
 
 
 def _slot(gram: Column) -> Column:
@@ -139,13 +140,14 @@ class Dictionary:
 
     words: DataFrame          # word, first_seq
     inline: bool
-    anchors: tuple[int, ...]  # the lengths of the words' anchors
 
-    def slots(self) -> Column:
-        """The whole dictionary as SLOTS lists of words, by the hash of their anchor; computed once per query."""
-        lists = (self.words.groupBy(_slot(_word_gram(F.col("word"), INLINE_ANCHOR)).alias("slot"))
-                 .agg(F.collect_list(_entry(F.col("word"), F.col("first_seq"))).alias("entries")))
-        every = self.words.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
+    def slots(self, near: list[tuple[str, bytes, int]]) -> Column:
+        """``near``, words with their first seq by a beginning, as SLOTS lists by the hash of the beginning."""
+        spark, word = self.words.sparkSession, F.col("word").cast("string")
+        lists = (spark.createDataFrame(near, "beginning string, word binary, first_seq long")
+                 .groupBy(_slot(F.col("beginning")).alias("slot"))
+                 .agg(F.collect_list(_entry(word, F.col("first_seq"))).alias("entries")))
+        every = spark.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
         ordered = F.sort_array(F.collect_list(F.struct("slot", F.coalesce("entries", F.array()).alias("entries"))))
         return every.join(lists, "slot", "left").agg(ordered["entries"]).scalar()
 
@@ -154,20 +156,29 @@ class Dictionary:
 
         The time for a text grows with its length and not with the number of words.  With ``asof``, only words
         in force at its ``seq`` count.  Words that contain ``*`` may appear by masking others, so they always
-        come along.
+        come along.  A word may come twice.
         """
         text = F.col("text")
-        anchors = [row[0] for row in self.words.select(_word_gram(F.col("word"), INLINE_ANCHOR)).distinct().collect() if row[0]]
-        longest = F.array_distinct(F.regexp_extract_all(text, F.lit(longest_at_each_place(anchors)), 1))
-        # The shorter anchors at a place begin the longest one.
-        slots = F.flatten(F.transform(longest, lambda anchor: F.array(*[
-            _slot(F.substring(anchor, 1, size)) for size in self.anchors])))
-        slots = F.array_distinct(F.concat(F.array(_slot(F.lit(""))), slots))
-        near = F.flatten(F.transform(slots, lambda slot: F.get(F.col("_slots"), slot)))
-        held = F.filter(near, lambda e: (F.instr(text, e["word"]) > 0) | (F.instr(e["word"], "*") > 0))
+        # As bytes too, since text that is not valid UTF-8 would come back changed.
+        rows = {bytes(raw): (word, first_seq) for word, raw, first_seq in
+                self.words.select("word", F.col("word").cast("binary"), "first_seq").collect()}
+        by_text = defaultdict(list)
+        for raw, (word, first_seq) in rows.items():
+            by_text[word].append((raw, first_seq))
+        beginnings = shared_beginnings([word for word in by_text if "*" not in word], WORDS_A_BEGINNING)
+        # Only the longest beginning is found at a place, so it leads to the words of the shorter ones as well.
+        near = [(start, *row) for start in beginnings for size in range(1, len(start) + 1)
+                for word in beginnings.get(start[:size], ()) for row in by_text[word]]
+        starred = [("", *row) for word in by_text if "*" in word for row in by_text[word]]
+        slots = F.transform(F.regexp_extract_all(text, F.lit(longest_at_each_place(beginnings)), 1), _slot)
+        if starred:
+            slots = F.concat(slots, F.array(_slot(F.lit(""))))
+        entries = F.flatten(F.transform(F.array_distinct(slots), lambda slot: F.get(F.col("_slots"), slot)))
+        held = F.filter(entries, lambda e: F.contains(text, e["word"]) | F.contains(e["word"], F.lit("*"))
+                        if starred else F.contains(text, e["word"]))
         if asof:
             held = F.filter(held, lambda e: e["first_seq"] < F.col("seq"))
-        return (msgs.withColumn("_slots", self.slots())
+        return (msgs.withColumn("_slots", self.slots(near + starred))
                 .withColumn("_words", F.sort_array(held)).drop("_slots"))
 
 
@@ -181,10 +192,9 @@ def banned_dictionary(words: DataFrame, max_bytes: int = INLINE_DICTIONARY_MAX_B
     dictionary = (words.where(filled(F.col("word")))
                   .groupBy("word").agg(F.min("seq").alias("first_seq")))
     stats = dictionary.agg(F.count(F.lit(1)).alias("n"),
-                           F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("b"),
-                           F.collect_set(F.char_length(_word_gram(F.col("word"), INLINE_ANCHOR))).alias("anchors")).first()
+                           F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("b")).first()
     inline = stats["n"] <= max_words and stats["b"] <= max_bytes
-    return Dictionary(dictionary, inline, tuple(sorted(set(stats["anchors"]) - {0})))
+    return Dictionary(dictionary, inline)
 
 
 def _candidates(msgs: DataFrame, dictionary: Dictionary, asof: bool) -> DataFrame:
@@ -229,7 +239,7 @@ def word_matches(msgs: DataFrame, dictionary: Dictionary) -> DataFrame:
     if dictionary.inline:
         pairs = (dictionary.held_by(msgs.select("seq", "text"))
                  # Outer, as a plain explode first filters on the size and so searches each text again.
-                 .select("seq", "text", F.explode_outer("_words.word").alias("word")))
+                 .select("seq", "text", F.explode_outer(F.array_distinct("_words.word")).alias("word")))
     else:
         cand = _candidates(msgs.where(F.col("text").isNotNull()), dictionary, False)
         pairs = (msgs.select("seq", "text").join(cand, "seq")
